@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import sales
-from storelens.plans import dashboard
+from storelens.operators import feed_state, sales
+from storelens.plans import dashboard, overview
+from storelens.plans import recommendations as recommend
+from storelens.sources import feeds
 from storelens.sources.tables import load
 
 # Reporting instant used when no other is given: the end of the loaded period.
@@ -95,3 +97,136 @@ def approx_distinct_variants_sold(spark: SparkSession, base: str, as_of=DEFAULT_
 
 def latest_shop(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.latest_shop(load(spark, base, "shops"))
+
+
+# ------------------------------------------------------------ landed feeds
+
+
+def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return load(spark, base, name)
+
+
+def scan_orders(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.scan_orders(_feed(spark, base, "order_feed"))
+
+
+def scan_products(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.scan_products(_feed(spark, base, "product_feed"))
+
+
+def scan_variants(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.scan_variants(_feed(spark, base, "variant_feed"))
+
+
+def scan_customers(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.scan_customers(_feed(spark, base, "account_feed"))
+
+
+def shop_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.shop_profiles(_feed(spark, base, "account_feed"))
+
+
+def variant_recordset(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.variant_recordset(_feed(spark, base, "product_feed"))
+
+
+def list_products(spark: SparkSession, base: str) -> DataFrame:
+    return feed_state.list_products(_feed(spark, base, "product_feed"))
+
+
+def order_lines(spark: SparkSession, base: str) -> DataFrame:
+    return feed_state.order_lines(_feed(spark, base, "order_feed"))
+
+
+def product_variants(spark: SparkSession, base: str) -> DataFrame:
+    return feed_state.product_variants(_feed(spark, base, "product_feed")).drop("price_text")
+
+
+def current_feed_orders(spark: SparkSession, base: str) -> DataFrame:
+    return feed_state.current_feed_orders(_feed(spark, base, "order_feed"))
+
+
+def current_feed_variants(spark: SparkSession, base: str) -> DataFrame:
+    return feed_state.current_feed_variants(_feed(spark, base, "variant_feed"))
+
+
+def units_sold_from_feed(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return feed_state.units_sold_from_feed(_feed(spark, base, "order_feed"), as_of, 30)
+
+
+# ------------------------------------------------------------ rules
+
+
+def _recs(spark: SparkSession, base: str, as_of) -> DataFrame:
+    return recommend.recommendations(_feed(spark, base, "variant_feed"), _feed(spark, base, "product_feed"),
+                                     _feed(spark, base, "order_feed"), as_of)
+
+
+def rule_eligible_variants(spark: SparkSession, base: str) -> DataFrame:
+    return recommend.rule_eligible_variants(_feed(spark, base, "variant_feed"), _feed(spark, base, "product_feed")) \
+        .select("shop_domain", "variant_id", "product_id", "product_type", "price", "stock")
+
+
+def recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _recs(spark, base, as_of)
+
+
+def price_increases(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return recommend.price_increases(_recs(spark, base, as_of))
+
+
+def price_decreases(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return recommend.price_decreases(_recs(spark, base, as_of))
+
+
+def restock_alerts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return recommend.restock_alerts(_recs(spark, base, as_of))
+
+
+def recommendation_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return recommend.recommendation_summary(_feed(spark, base, "variant_feed"), _feed(spark, base, "order_feed"),
+                                            _recs(spark, base, as_of), as_of)
+
+
+def recommendation_labels(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return recommend.recommendation_labels(_recs(spark, base, as_of))
+
+
+# ------------------------------------------------------------ overviews
+
+
+def first_sync_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return overview.first_sync_summary(_feed(spark, base, "order_feed"), _feed(spark, base, "variant_feed"), as_of)
+
+
+def top_sellers_with_stock(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return overview.top_sellers_with_stock(_feed(spark, base, "order_feed"), _feed(spark, base, "variant_feed"),
+                                           as_of)
+
+
+def unsold_stock(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return overview.unsold_stock(_feed(spark, base, "order_feed"), _feed(spark, base, "variant_feed"), as_of) \
+        .drop("page_seq", "pos")
+
+
+def unsold_highlights(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return overview.unsold_highlights(_feed(spark, base, "order_feed"), _feed(spark, base, "variant_feed"), as_of)
+
+
+def entity_counts(spark: SparkSession, base: str) -> DataFrame:
+    return overview.entity_counts(_feed(spark, base, "product_feed"), _feed(spark, base, "variant_feed"),
+                                  _feed(spark, base, "account_feed"))
+
+
+def inventory_units(spark: SparkSession, base: str) -> DataFrame:
+    return overview.inventory_units(_feed(spark, base, "variant_feed"))
+
+
+def store_stats(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return overview.store_stats(_feed(spark, base, "account_feed"), _feed(spark, base, "product_feed"),
+                                _feed(spark, base, "order_feed"), _feed(spark, base, "variant_feed"), as_of)
+
+
+def entity_samples(spark: SparkSession, base: str) -> DataFrame:
+    return overview.entity_samples(_feed(spark, base, "product_feed"), _feed(spark, base, "variant_feed"),
+                                   _feed(spark, base, "order_feed"), _feed(spark, base, "account_feed"))
