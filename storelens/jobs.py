@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import feed_state, sales
-from storelens.plans import dashboard, overview
+from storelens.operators import feed_state, maintenance, sales, tables
+from storelens.plans import dashboard, maintain, overview, quarantine, sync
 from storelens.plans import recommendations as recommend
+from storelens.session import new_run_dir
 from storelens.sources import feeds
-from storelens.sources.tables import load
+from storelens.sources.store import TableStore
+from storelens.sources.tables import load, read_table
 
 # Reporting instant used when no other is given: the end of the loaded period.
 DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
@@ -230,3 +232,108 @@ def store_stats(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFram
 def entity_samples(spark: SparkSession, base: str) -> DataFrame:
     return overview.entity_samples(_feed(spark, base, "product_feed"), _feed(spark, base, "variant_feed"),
                                    _feed(spark, base, "order_feed"), _feed(spark, base, "account_feed"))
+
+
+# ------------------------------------------------------------ table maintenance
+
+
+def _store(spark: SparkSession, base: str, job: str) -> TableStore:
+    return TableStore(spark, base, new_run_dir(spark, job))
+
+
+def heal_orders(spark: SparkSession, base: str) -> DataFrame:
+    healed = maintenance.heal_orders(read_table(spark, base, "shop_orders"))
+    return healed.select("id", "shop_domain", "created_at", "total_price")
+
+
+def setup_tables(spark: SparkSession, base: str) -> DataFrame:
+    return maintain.setup_tables(_store(spark, base, "setup"))
+
+
+def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    return tables.constraint_violations(load(spark, base, "shops"), load(spark, base, "shop_orders"),
+                                        load(spark, base, "order_items"), load(spark, base, "variant_snapshots"))
+
+
+def cascade_delete_shops(spark: SparkSession, base: str, shops=("tallgrass-outfitters.example",)) -> DataFrame:
+    return maintain.cascade_delete_shops(_store(spark, base, "cascade-delete"), list(shops))
+
+
+def register_shops(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    store = _store(spark, base, "register-shops")
+    out = maintain.register_shops(store, as_of)
+    store.commit()
+    return out
+
+
+def insert_orders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    store = _store(spark, base, "insert-orders")
+    out = maintain.insert_orders(store, as_of, 120)
+    store.commit()
+    return out
+
+
+def upsert_order_items(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    store = _store(spark, base, "upsert-order-items")
+    out = maintain.upsert_order_items(store, as_of, 120)
+    store.commit()
+    return out
+
+
+def append_snapshots(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    store = _store(spark, base, "append-snapshots")
+    out = maintain.append_snapshots(store, as_of)
+    store.commit()
+    return out
+
+
+def ingest_daily(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return maintain.ingest_daily(_store(spark, base, "ingest-daily"), as_of, 120)
+
+
+def changes_since(spark: SparkSession, base: str) -> DataFrame:
+    docs = feeds.scan_orders(load(spark, base, "order_feed"))
+    return sync.changes_since(docs, load(spark, base, "sync_state")).select(
+        "shop_domain", "page_seq", "pos", "id", "updated_at")
+
+
+def advance_cursor(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    state = load(spark, base, "sync_state")
+    batch = sync.changes_since(feeds.scan_orders(load(spark, base, "order_feed")), state)
+    return sync.advance_cursor(state, batch, "orders_cursor", as_of)
+
+
+def sync_preview(spark: SparkSession, base: str) -> DataFrame:
+    return sync.sync_preview(load(spark, base, "order_feed"), load(spark, base, "variant_feed"),
+                             load(spark, base, "product_feed"), load(spark, base, "sync_state"))
+
+
+def sync_orders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-orders"), "orders", as_of, dry=False).table
+
+
+def sync_variants(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-variants"), "variants", as_of, dry=False).table
+
+
+def sync_products(spark: SparkSession, base: str) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-products"), "products", dry=False).table
+
+
+def sync_variant_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-variant-catalog"), "catalog").table
+
+
+def log_recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return maintain.log_recommendations(_store(spark, base, "log-recommendations"), as_of)
+
+
+def nightly_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return maintain.nightly_refresh(_store(spark, base, "nightly-refresh"), as_of)
+
+
+def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    rejected = quarantine.rejected_items(load(spark, base, "order_feed"), load(spark, base, "product_feed"),
+                                         load(spark, base, "variant_feed"), load(spark, base, "account_feed"))
+    stored, _ = quarantine.write_quarantine(rejected, new_run_dir(spark, "feed-quarantine"))
+    return stored.select(*quarantine.RESULT_COLUMNS)
