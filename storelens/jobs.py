@@ -18,6 +18,7 @@ from storelens.session import new_run_dir
 from storelens.sources import feeds
 from storelens.sources.store import TableStore
 from storelens.sources.tables import load, read_table
+from storelens.streaming import feed_streams as streams
 
 # Reporting instant used when no other is given: the end of the loaded period.
 DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
@@ -337,3 +338,46 @@ def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
                                          load(spark, base, "variant_feed"), load(spark, base, "account_feed"))
     stored, _ = quarantine.write_quarantine(rejected, new_run_dir(spark, "feed-quarantine"))
     return stored.select(*quarantine.RESULT_COLUMNS)
+
+
+# ------------------------------------------------------------ streams
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    out = new_run_dir(spark, job)
+    return out, f"{out}/_checkpoint"
+
+
+def stream_order_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-order-sync")
+    source = streams.page_stream(spark, base, "order_feed.parquet")
+    streams.stream_order_sync(spark, source, out, checkpoint, as_of)
+    table = streams.order_details_after_stream(spark, out, load(spark, base, "order_details"), as_of)
+    return table.drop("updated_at")
+
+
+def stream_variant_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-variant-sync")
+    source = streams.page_stream(spark, base, "variant_feed.parquet")
+    streams.stream_variant_sync(spark, source, out, checkpoint, as_of)
+    return streams.variants_after_stream(spark, out, load(spark, base, "variants"))
+
+
+def stream_order_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-order-ingest")
+    source = streams.page_stream(spark, base, "order_feed.parquet")
+    streams.stream_order_ingest(spark, source, out, checkpoint)
+    orders, items = streams.ingest_after_stream(spark, out, load(spark, base, "shop_orders"),
+                                                load(spark, base, "order_items"))
+    return items.join(orders.withColumnRenamed("id", "order_id"), "order_id", "inner").select(
+        "order_id", "variant_id", "quantity", "shop_domain", "created_at", "total_price")
+
+
+def stream_snapshot_capture(spark: SparkSession, base: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-snapshot-capture")
+    source = streams.page_stream(spark, base, "product_feed.parquet")
+    id_base = streams.id_base_for(spark, out, load(spark, base, "variant_snapshots"))
+    streams.stream_snapshot_capture(spark, source, out, checkpoint, id_base)
+    return streams.captured_rows(spark, out).select(
+        "shop_domain", "variant_id", "product_id", "price", "inventory_quantity", "captured_at",
+        "product_title", "variant_title")
