@@ -18,14 +18,13 @@ VARIANT_KEY = ["shop_domain", "variant_id"]
 def sales_facts(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Each stored line with its order's shop and creation time (inner match).
 
-    Repeated copies of one stored line count once. The copies are removed after
-    the join: the join already partitions by order id, which also groups each
-    (order, variant) pair, so removing them costs no extra shuffle.
+    Stored lines that repeat a key are equal copies, so they collapse with a
+    hash ``distinct`` over three fixed-width columns, combined on the map side
+    before any shuffle.
     """
     orders = shop_orders.select(F.col("id").alias("order_id"), "shop_domain", "created_at")
-    lines = order_items.select("order_id", "variant_id", "quantity")
+    lines = order_items.select("order_id", "variant_id", "quantity").distinct()
     return (lines.join(orders, "order_id", "inner")
-            .dropDuplicates(["order_id", "variant_id"])
             .select("shop_domain", "order_id", "variant_id", "quantity", "created_at"))
 
 
