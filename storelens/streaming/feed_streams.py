@@ -33,9 +33,14 @@ from storelens.sources import feeds
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages of a feed folder as a stream, with the declared page schema."""
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Landed pages of a feed folder as a stream, with the declared page schema.
+
+    ``recursive`` also reads files in sub-folders (pages landed per day or per batch).
+    """
     reader = spark.readStream.schema(schemas.PAGES)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
