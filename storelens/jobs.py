@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens import schemas
 from storelens.operators import feed_state, maintenance, sales, tables
 from storelens.plans import dashboard, maintain, overview, quarantine, sync
 from storelens.plans import recommendations as recommend
 from storelens.session import new_run_dir
 from storelens.sources import feeds
 from storelens.sources.store import TableStore
-from storelens.sources.tables import load, read_table
+from storelens.sources.tables import conform, load, read_table
 from storelens.streaming import feed_streams as streams
 
 # Reporting instant used when no other is given: the end of the loaded period.
@@ -252,7 +253,8 @@ def setup_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
-    return tables.constraint_violations(load(spark, base, "shops"), load(spark, base, "shop_orders"),
+    stored_orders = conform(read_table(spark, base, "shop_orders"), schemas.SHOP_ORDERS)
+    return tables.constraint_violations(load(spark, base, "shops"), stored_orders,
                                         load(spark, base, "order_items"), load(spark, base, "variant_snapshots"))
 
 
@@ -381,3 +383,7 @@ def stream_snapshot_capture(spark: SparkSession, base: str) -> DataFrame:
     return streams.captured_rows(spark, out).select(
         "shop_domain", "variant_id", "product_id", "price", "inventory_quantity", "captured_at",
         "product_title", "variant_title")
+
+
+def orders_catch_up(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return maintain.orders_catch_up(_store(spark, base, "orders-catch-up"), as_of)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from storelens import schemas
 from storelens.functions.values import instant_lit
 from storelens.operators import feed_state, tables
+from storelens.operators.keyed import upsert
 from storelens.operators.maintenance import heal_order_items, heal_orders
+from storelens.operators.tables import one_per_key
 from storelens.operators.sales import sales_facts
 from storelens.plans import dashboard
 from storelens.plans import recommendations as recommend
@@ -217,3 +219,65 @@ def nightly_refresh(store: TableStore, as_of, ingest_days: int = 120, window_day
     store.write("rec_logs", nxt)
     store.commit()
     return metrics
+
+
+def orders_catch_up(store: TableStore, as_of, page: int = 50, max_rounds: int = 100_000) -> DataFrame:
+    """Page-sized order syncs for every shop at once, repeated until no cursor moves.
+
+    Each round, every shop still catching up takes its first ``page`` documents
+    (by ``updated_at``, then landing order) at or after its cursor, applies
+    them and moves its cursor to the newest ``updated_at`` taken. A shop stops
+    after a round that leaves its cursor unchanged (a page full of documents
+    sharing one time cannot progress). Rounds run for all shops together; the
+    per-shop cut is a ``row_number() <= page`` filter, so no shop's backlog is
+    gathered into one task. Each round writes its applied documents and the
+    sync state; the final order details equal one full order sync.
+
+    Returns per shop: rounds run (the final unchanged one included), the final
+    cursor and the distinct orders applied.
+    """
+    from pyspark.sql import Window
+
+    docs = feeds.scan_orders(store.read("order_feed")).filter(
+        F.col("id").isNotNull() & F.col("updated_at").isNotNull())
+    docs = store.write_side("catch_up_documents", docs)
+    state = store.read("sync_state")
+    progress = (docs.select("shop_domain").distinct()
+                .join(sync.cursors(state, "orders_cursor"), "shop_domain", "left")
+                .select("shop_domain", F.col("_cursor").alias("cursor"), F.lit(0).alias("rounds"),
+                        F.lit(False).alias("done")))
+    progress = store.write_side("catch_up_progress", progress)
+    taken_paths = []
+    order = Window.partitionBy("shop_domain").orderBy("updated_at", "page_seq", "pos")
+    for _ in range(max_rounds):
+        active = progress.filter(~F.col("done")).select("shop_domain", "cursor")
+        if active.limit(1).count() == 0:
+            break
+        cand = docs.join(active, "shop_domain").filter(F.col("cursor").isNull() | (F.col("updated_at") >= F.col("cursor")))
+        taken = (cand.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= page)
+                 .drop("_n", "cursor"))
+        taken = store.write_side("catch_up_round", taken)
+        taken_paths.append(taken)
+        newest = taken.groupBy("shop_domain").agg(F.max("updated_at").alias("_new"))
+        p = progress.join(newest, "shop_domain", "left")
+        is_active = ~F.col("done")
+        moved = F.col("_new").isNotNull() & (F.col("cursor").isNull() | (F.col("_new") != F.col("cursor")))
+        progress = store.write_side("catch_up_progress", p.select(
+            "shop_domain",
+            F.when(is_active & moved, F.col("_new")).otherwise(F.col("cursor")).alias("cursor"),
+            F.when(is_active, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
+            (F.col("done") | ~moved).alias("done")))
+        round_state = sync.advance_cursor(state, taken, "orders_cursor", as_of)
+        state = store.write("sync_state", round_state)
+    applied = taken_paths[0]
+    for t in taken_paths[1:]:
+        applied = applied.unionByName(t)
+    rows = sync.order_detail_rows(sync.latest_orders(applied), as_of)
+    store.write("order_details", upsert(one_per_key(store.read("order_details"), sync.ORDER_KEY), rows,
+                                        sync.ORDER_KEY, update=sync.ORDER_DETAIL_COLUMNS))
+    store.commit()
+    counts = applied.select("shop_domain", "id").distinct().groupBy("shop_domain").agg(
+        F.count(F.lit(1)).alias("orders_applied"))
+    return (progress.join(counts, "shop_domain", "left")
+            .select("shop_domain", F.col("rounds").cast("int"), F.col("cursor").alias("final_cursor"),
+                    F.coalesce("orders_applied", F.lit(0)).cast("long").alias("orders_applied")))
