@@ -84,12 +84,22 @@ def slow_movers(snapshots: DataFrame, facts: DataFrame, as_of,
               F.col("shop_domain"), F.col("variant_id")))
 
 
+def _level(value, thresholds, *, at_least: bool) -> F.Column:
+    """How many of the sorted preset thresholds a value meets (>= each, or <= each from the top)."""
+    met = [(value >= t) if at_least else (value <= t) for t in thresholds]
+    return sum((F.when(m, 1).otherwise(0) for m in met), F.lit(0))
+
+
 def slow_mover_presets(snapshots: DataFrame, facts: DataFrame, as_of) -> DataFrame:
     """Slow-mover counts and stock for every preset combination and shop, in one pass.
 
-    The activity of each variant is computed once, with window units for all
-    four preset windows side by side; the 144 combinations are then a small
-    cross product of preset values joined to per-variant rows, summed per shop.
+    Each variant's activity is computed once, with window units for all four
+    preset windows side by side. A variant then falls into one bucket per
+    window: how many stock presets it meets, how many sales caps it stays
+    under, and how many inactivity presets it meets. Buckets are counted per
+    shop and window (a handful of groups per shop), and only that small table
+    is expanded to the 144 combinations, so the work grows with the variants
+    and not with variants times combinations.
     """
     windows = PRESET_WINDOW_DAYS
     latest = latest_snapshots(snapshots)
@@ -98,35 +108,41 @@ def slow_mover_presets(snapshots: DataFrame, facts: DataFrame, as_of) -> DataFra
           for w in windows],
         F.max("created_at").alias("last_sold_at"))
     base = (latest.join(act, VARIANT_KEY, "left")
-            .select("shop_domain", "variant_id", F.col("inventory_quantity").alias("stock"),
+            .select("shop_domain", F.col("inventory_quantity").alias("stock"),
                     *[F.coalesce(f"u{w}", F.lit(0)).alias(f"u{w}") for w in windows],
                     whole_days_between(F.col("last_sold_at"), instant_lit(as_of)).alias("days"))
             .filter(F.col("stock") >= min(PRESET_MIN_STOCK)))
-    # One row per variant and window preset, with that window's units.
     per_window = base.select(
         "shop_domain", "stock", "days",
         F.explode(F.array(*[F.struct(F.lit(w).alias("window_days"), F.col(f"u{w}").alias("units"))
-                            for w in windows])).alias("w"))
-    flags = []
-    for ms in PRESET_MIN_STOCK:
-        for ia in PRESET_INACTIVITY_DAYS:
-            for mx in PRESET_MAX_SALES:
-                flags.append(F.struct(F.lit(ms).alias("min_stock"), F.lit(ia).alias("inactivity_days"),
-                                      F.lit(mx).alias("max_sales")))
-    combos = per_window.select("shop_domain", "stock", "days", "w.*", F.explode(F.array(*flags)).alias("c"))
-    qualifies = ((F.col("stock") >= F.col("c.min_stock")) & (F.col("units") <= F.col("c.max_sales"))
-                 & (F.col("days").isNull() | (F.col("days") >= F.col("c.inactivity_days"))))
-    counted = combos.groupBy("shop_domain", "window_days", "c.min_stock", "c.inactivity_days", "c.max_sales").agg(
-        F.count(F.when(qualifies, 1)).alias("slow_movers"),
-        F.sum(F.when(qualifies, F.col("stock").cast("long"))).alias("stock_units"))
+                            for w in windows])).alias("w")).select("shop_domain", "stock", "days", "w.*")
+    never = F.col("days").isNull()
+    buckets = per_window.select(
+        "shop_domain", "window_days", "stock",
+        _level(F.col("stock"), PRESET_MIN_STOCK, at_least=True).alias("stock_level"),
+        _level(F.col("units"), PRESET_MAX_SALES, at_least=False).alias("sales_level"),
+        F.when(never, F.lit(len(PRESET_INACTIVITY_DAYS)))
+         .otherwise(_level(F.col("days"), PRESET_INACTIVITY_DAYS, at_least=True)).alias("idle_level"))
+    counted = buckets.groupBy("shop_domain", "window_days", "stock_level", "sales_level", "idle_level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("stock").cast("long")).alias("units_on_hand"))
+    combos = [F.struct(F.lit(ms).alias("min_stock"), F.lit(i + 1).alias("need_stock"),
+                       F.lit(ia).alias("inactivity_days"), F.lit(j + 1).alias("need_idle"),
+                       F.lit(mx).alias("max_sales"), F.lit(len(PRESET_MAX_SALES) - k).alias("need_sales"))
+              for i, ms in enumerate(PRESET_MIN_STOCK)
+              for j, ia in enumerate(PRESET_INACTIVITY_DAYS)
+              for k, mx in enumerate(PRESET_MAX_SALES)]
+    expanded = counted.select("*", F.explode(F.array(*combos)).alias("c"))
+    qualifies = ((F.col("stock_level") >= F.col("c.need_stock")) & (F.col("sales_level") >= F.col("c.need_sales"))
+                 & (F.col("idle_level") >= F.col("c.need_idle")))
+    totals = expanded.groupBy("shop_domain", "window_days", "c.min_stock", "c.inactivity_days", "c.max_sales").agg(
+        F.sum(F.when(qualifies, F.col("n"))).alias("slow_movers"),
+        F.sum(F.when(qualifies, F.col("units_on_hand"))).alias("stock_units"))
     # Every shop with a snapshot gets all 144 rows, zeros included.
-    shops = snapshots.select("shop_domain").distinct()
-    grid = shops.select(
-        "shop_domain",
-        F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_days")).select(
-        "shop_domain", "window_days", F.explode(F.array(*flags)).alias("c")).select(
-        "shop_domain", "window_days", "c.*")
-    return (grid.join(counted, ["shop_domain", "window_days", "min_stock", "inactivity_days", "max_sales"], "left")
+    grid = (snapshots.select("shop_domain").distinct()
+            .select("shop_domain", F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_days"))
+            .select("shop_domain", "window_days", F.explode(F.array(*combos)).alias("c"))
+            .select("shop_domain", "window_days", "c.min_stock", "c.inactivity_days", "c.max_sales"))
+    return (grid.join(totals, ["shop_domain", "window_days", "min_stock", "inactivity_days", "max_sales"], "left")
             .select("shop_domain",
                     F.col("window_days").cast("int"), F.col("min_stock").cast("int"),
                     F.col("inactivity_days").cast("int"), F.col("max_sales").cast("int"),
