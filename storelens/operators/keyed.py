@@ -1,17 +1,16 @@
 """Keyed-table building blocks: pick one row per key, and upsert a batch.
 
-Picking a winner per key is written as an aggregation (``max`` of a struct
-whose leading fields are the ordering) rather than a window over the whole
-table. An aggregation combines rows on the map side before the shuffle, so a
-key that holds a large share of all rows (a hot variant, a re-landed page) is
-reduced in every task instead of landing whole in one task.
+Picking a winner per key is ``row_number() == 1`` over the key. Spark plans
+this with a partial ``WindowGroupLimit`` before the shuffle, so every map task
+keeps only its best row per key: a key that holds a large share of all rows
+(a hot variant, a page landed many times) sends at most one row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,19 +24,19 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, *, newest:
 
     ``order`` items compare left to right, with nulls lowest. Returns the keys
     plus ``columns`` (default: all other columns) of the winning row, and
-    optionally the number of rows per key as ``count_as``.
+    optionally the number of rows per key as ``count_as`` (a separate hash
+    aggregate, so the winner pick keeps its map-side limit).
     """
     keys = list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
-    ordering = [_as_col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*ordering, F.struct(*[F.col(c) for c in columns]).alias("_row"))
-    pick = F.max(packed) if newest else F.min(packed)
-    aggs = [pick.alias("_win")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    tail = [F.col(count_as)] if count_as else []
-    return out.select(*keys, *[F.col(f"_win._row.{c}").alias(c) for c in columns], *tail)
+    ordering = [(_as_col(o).desc_nulls_last() if newest else _as_col(o).asc_nulls_first()) for o in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    picked = (df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1)
+              .select(*keys, *columns))
+    if not count_as:
+        return picked
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
+    return picked.join(counts, keys, "inner")
 
 
 def newest_first_nulls(ts: str) -> list[Column]:
