@@ -48,22 +48,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint folder.
+    """The shared folder for written tables: the one ``spark.checkpoint.dir`` names.
 
-    On a cluster this must be a shared file system named by
-    ``spark.checkpoint.dir``. Only a local session without one gets a fresh
-    folder of its own, so that tests and single-machine runs work.
+    A local session without that setting gets a fresh folder of its own, once;
+    on a cluster the setting is required, since executors share no local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if root:
+        return root
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="storelens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-"))
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
