@@ -168,6 +168,18 @@ def link_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k: int =
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns; of repeated rows, one.
+
+    Documents without words or without a doc_id are no one's duplicates and stay.
+    """
+    dropped = link_duplicates(docs.select("doc_id", "text"), size, percent).filter("NOT kept").select("doc_id").distinct()
+    rest = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    one = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull() | (F.size(words(F.col("text"))) == 0),
+                                              F.monotonically_increasing_id())).orderBy(F.xxhash64("text"))
+    return rest.withColumn("_row", F.row_number().over(one)).filter("_row = 1").drop("_row")
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, on four-word shingles."""
     return link_duplicates(read(spark, folder, "documents"), size=4)
