@@ -18,7 +18,7 @@ from storelens.llm.common import read, stored
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base check or a learned quality rule rejects."""
     rules = quality_rules.trained_rules(docs, read(spark, sf_dir, "labels"))
-    return quality_rules.judge_quality(docs, rules).filter("kept").select(docs.columns)
+    return quality_rules.keep_good(docs, rules)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

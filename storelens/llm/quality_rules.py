@@ -210,6 +210,17 @@ def judge_quality(docs: DataFrame, rules: Sequence[Sequence[Literal]], min_words
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
 
+def keep_good(docs: DataFrame, rules: Sequence[Sequence[Literal]]) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    The row number keeps the optimizer from moving the filter below the counts,
+    where it would work them out once for every mention.
+    """
+    judged = judge_quality(docs.withColumns({f"_in{i}": F.col(f"`{c}`") for i, c in enumerate(docs.columns)}), rules)
+    return (judged.withColumn("_row", F.monotonically_increasing_id()).filter("_row >= 0 AND kept")
+            .select(*[F.col(f"_in{i}").alias(c) for i, c in enumerate(docs.columns)]))
+
+
 def trained_rules(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> list[list[Literal]]:
     """Rules learned from a bounded sample of the labelled documents."""
     return learn_rules(stored(labelled_statistics(docs, labels, training.sample), "quality-statistics"), training)
