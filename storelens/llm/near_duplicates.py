@@ -5,8 +5,8 @@ them. Inverted lists of the retained values generate candidates, and only those
 values of a sketch are listed that a near-duplicate cannot all lack: taken from the
 rarest on, one more than the values it may miss. Passages that many documents share thus
 propose no pairs. Documents of a list are first linked with its most typical
-member; then, among documents still apart, every pair of a list is estimated
-from the sketches and checked. Every link is confirmed on the full sets.
+member; then, among documents still apart, every pair of a list is bounded by
+what each has for itself, and checked. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -146,18 +146,25 @@ def link_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k: int =
              .groupBy("a").agg(F.max(F.struct("times", "b")).alias("best")).select("a", "best.b"))
     first = stored(linked(tries), "links")
     labels = components(first)
-    # Documents of a list that are still apart: each against all others of its list.
-    placed = stored(lists.join(labels.withColumnRenamed("id", "doc"), "doc", "left")
-                    .withColumn("component", F.coalesce("component", "doc"))
-                    .withColumn("main", F.min(F.struct("own", "doc", "component")).over(Window.partitionBy("value"))["component"]),
-                    "placed-lists")
+    # Lists with documents still apart are drawn up again from full sets, where no doubt is left about what
+    # a near-duplicate may miss; then each document apart is held against all others of its list.
+    by_list = Window.partitionBy("value")
+
+    def place(listed: DataFrame) -> DataFrame:
+        return (listed.join(labels.withColumnRenamed("id", "doc"), "doc", "left")
+                .withColumn("component", F.coalesce("component", "doc"))
+                .withColumn("main", F.min(F.struct("own", "doc", "component")).over(by_list)["component"]))
+
+    split = (place(lists).withColumn("apart", F.max(F.col("component") != F.col("main")).over(by_list))
+             .filter("apart").select("doc").distinct())
+    full = sets.join(split, "doc").select("doc", F.size("values").cast("long").alias("n"), F.col("values").alias("sketch"))
+    placed = stored(place(_listed(full, percent, 2**31 - 1, 0.0)), "placed-lists")
     apart = placed.filter("component != main").select("value", F.col("doc").alias("a"), F.col("n").alias("other_n"),
                                                       F.col("own").alias("other_own"), F.col("component").alias("other"))
-    slack = doubt * (percent / 100 * (1 - percent / 100) / k) ** 0.5
     # What only one of two documents has cannot be shared: it bounds their similarity.
-    most = (1 - F.greatest("own", "other_own")) / (1 - F.greatest("own", "other_own") + F.col("own") + F.col("other_own"))
-    pairs = (apart.join(placed, "value").filter((F.col("component") != F.col("other")) & alike
-                                                & (most + slack >= percent / 100))
+    shared = F.least((1 - F.col("own")) * F.col("n"), (1 - F.col("other_own")) * F.col("other_n"))
+    bound = 100 * shared + 1e-6 >= percent * (F.col("n") + F.col("other_n") - shared)
+    pairs = (apart.join(placed, "value").filter((F.col("component") != F.col("other")) & alike & bound)
              .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct())
     labels = components(first.union(linked(pairs)))
     groups = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left")

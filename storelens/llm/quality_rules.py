@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import read, stored, words
 
-# Counts per document, and the statistics that rules may test.
+# Counts per document, and the statistics that rules may test; of equally good thresholds the first listed one wins.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-STATISTICS = ("mean_word_chars", "symbols_per_word", "shouts_per_word", "capitals_share", "digits_share",
-              "distinct_share", "dup_lines_share", "repeat_share")
+STATISTICS = ("symbols_per_word", "shouts_per_word", "repeat_share", "dup_lines_share", "distinct_share",
+              "capitals_share", "digits_share", "mean_word_chars")
 
 
 @dataclass(frozen=True)
