@@ -26,13 +26,13 @@ GIFT_CARD_TYPES = ["giftcard", "gift card"]
 
 # Rationale sentence per rule, for format_string.
 # Increase: sales, window days, stock, percent.
-RATIONALE_INCREASE = ("Sold %s in the last %s days with %s in stock. "
-                      "A modest +%s%% increase should lift margin without killing conversion.")
+RATIONALE_INCREASE = ("Units sold: %s over %s days; units in stock: %s. "
+                      "Demand is steady, so try a price %s%% higher.")
 # Decrease: window days, stock.
-RATIONALE_DECREASE = ("No sales in %s days with %s units on hand suggests price sensitivity or poor demand. "
-                      "Consider a temporary -5%% to stimulate sell-through.")
+RATIONALE_DECREASE = ("Nothing sold over %s days; units in stock: %s. "
+                      "Try a price 5%% lower for a while to get it moving.")
 # Restock: stock, sales, window days.
-RATIONALE_RESTOCK = "Only %s units left and %s sold in %s days — risk of stockout."
+RATIONALE_RESTOCK = "Units in stock: %s; units sold: %s over %s days. Reorder before it runs out."
 
 
 def rule_eligible_variants(variant_feed: DataFrame, product_feed: DataFrame) -> DataFrame:

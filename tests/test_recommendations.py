@@ -44,7 +44,7 @@ def test_rules(spark):
     assert recs[8].inventory_quantity == 0
     assert 10 not in recs and 11 not in recs
     assert not any(20 <= v < 30 for v in recs)
-    assert recs[1].rationale.startswith("Sold 3 in the last 30 days with 11 in stock. A modest +5% increase")
+    assert recs[1].rationale.startswith("Units sold: 3 over 30 days; units in stock: 11. Demand is steady, so try a price 5% higher")
     summary = recommendation_summary(vf, of, recommendation_recs := recommendations(vf, pf, of, AS_OF), AS_OF).first()
     assert summary.variants_considered == len(variants)
     assert summary.orders_considered == 3
