@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens import schemas
 from storelens.session import new_run_dir
-from storelens.sources.tables import conform, empty_table, load
+from storelens.sources.tables import conform, empty_table, exists, load, table_path
 
 
 class TableStore:
@@ -37,10 +37,7 @@ class TableStore:
         return os.path.join(self.run_dir, f"{self._seq:03d}-{name}")
 
     def has_base(self, name: str) -> bool:
-        if self.base.startswith(("s3", "gs:", "abfs", "hdfs")):
-            return True
-        return os.path.exists(os.path.join(self.base, f"{name}.parquet")) or \
-            os.path.exists(os.path.join(self.base, name))
+        return exists(self.spark, table_path(self.spark, self.base, name))
 
     def read(self, name: str) -> DataFrame:
         """The table as the run currently sees it, in its declared schema."""
@@ -79,7 +76,3 @@ class TableStore:
         """Mark the run complete; until then none of its tables count as written."""
         self.spark.createDataFrame([(self.run_dir,)], "run string").coalesce(1) \
             .write.mode("errorifexists").json(os.path.join(self.run_dir, "_COMMITTED"))
-
-    @staticmethod
-    def is_committed(run_dir: str) -> bool:
-        return os.path.exists(os.path.join(run_dir, "_COMMITTED", "_SUCCESS"))

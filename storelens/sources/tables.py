@@ -11,17 +11,21 @@ from pyspark.sql import types as T
 from storelens import schemas
 
 
-def table_path(base: str, name: str) -> str:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system its path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Path of a stored table: ``<base>/<name>.parquet`` if present, else ``<base>/<name>``."""
     single = os.path.join(base, f"{name}.parquet")
-    if base.startswith(("s3", "gs:", "abfs", "hdfs")) or os.path.exists(single):
-        return single
-    return os.path.join(base, name)
+    return single if exists(spark, single) else os.path.join(base, name)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a stored table as it is on disk (legacy columns included)."""
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.parquet(table_path(spark, base, name))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -30,6 +30,7 @@ from storelens.operators.keyed import pick_per_key, upsert
 from storelens.operators.tables import one_per_key
 from storelens.plans import sync
 from storelens.sources import feeds
+from storelens.sources.tables import exists
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -54,7 +55,7 @@ def _write_delta(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
 
 def _read_deltas(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
     path = os.path.join(out_dir, name)
-    if not os.path.isdir(path) or not any(p.startswith("batch_id=") for p in os.listdir(path)):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -160,7 +161,7 @@ def stream_variant_sync(spark: SparkSession, stream: DataFrame, out_dir: str, ch
 def variants_after_stream(spark: SparkSession, out_dir: str, start: DataFrame) -> DataFrame:
     """The variants table after every committed batch."""
     path = os.path.join(out_dir, "variants")
-    if not os.path.isdir(path):
+    if not exists(spark, path):
         return one_per_key(start, sync.VARIANT_KEY)
     deltas = spark.read.parquet(path).drop("batch_id")
     best = pick_per_key(deltas, sync.VARIANT_KEY, ["updated_at_shop", "page_seq", "pos"])
@@ -271,7 +272,7 @@ def captured_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 def id_base_for(spark: SparkSession, out_dir: str, snapshots: DataFrame) -> int:
     """The id offset of a capture stream, fixed at its first start so restarts reuse it."""
     marker = os.path.join(out_dir, "id_base")
-    if os.path.isdir(marker):
+    if exists(spark, marker):
         return int(spark.read.json(marker).first()["id_base"])
     top = snapshots.agg(F.max("id")).first()[0]
     base = int(top or 0) + 1
