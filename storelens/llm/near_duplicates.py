@@ -5,8 +5,9 @@ them. Inverted lists of the retained values generate candidates, and only those
 values of a sketch are listed that a near-duplicate cannot all lack: taken from the
 rarest on, one more than the values it may miss. Passages that many documents share thus
 propose no pairs. Documents of a list are first linked with its most typical
-member; then, among documents still apart, every pair of a list is bounded by
-what each has for itself, and checked. Every link is confirmed on the full sets.
+member, judged by sketches, then by full sets; among documents still apart,
+every pair of a list is bounded by the rarer values that it cannot share, and
+checked. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -90,7 +91,9 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _listed(sketches: DataFrame, percent: int, k: int, doubt: float) -> DataFrame:
-    """Inverted lists: value, doc, n and ``own`` (share of the sketch that no other document has).
+    """Inverted lists: value, doc, n, ``own`` (share of the sketch that no other document has) and ``rarer``.
+
+    ``rarer`` counts the document's values before this one, its own ones first, then by a fixed order of all values.
 
     A near-duplicate shares ``percent`` of a sketch, less ``doubt`` standard
     deviations where sketches are samples of larger sets.
@@ -104,8 +107,8 @@ def _listed(sketches: DataFrame, percent: int, k: int, doubt: float) -> DataFram
     own = F.col("k") - F.size("common")
     missing = F.floor((1 - share) * F.col("k") + sampled + 1e-9).cast("int")
     return (common.withColumn("own", own / F.col("k")).withColumn("room", missing + 1 - own).filter("room > 0")
-            .select("doc", "n", "own", F.explode(F.expr("slice(common, 1, room)")).alias("c"))
-            .select("c.value", "doc", "n", "own"))
+            .select("doc", "n", "own", own.alias("alone"), F.posexplode(F.expr("slice(common, 1, room)")).alias("at", "c"))
+            .select("c.value", "doc", "n", "own", (F.col("alone") + F.col("at")).alias("rarer")))
 
 
 def link_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k: int = 64, doubt: float = 4.0) -> DataFrame:
@@ -138,35 +141,41 @@ def link_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k: int =
                 .select("a", "b"))
 
     alike = F.least("n", "other_n") * 100 >= percent * F.greatest("n", "other_n")
-    # The most typical member of a list has the fewest shingles of its own; each document tries the one it meets most.
-    typical = F.min(F.struct("own", "doc", "n")).over(Window.partitionBy("value"))
-    tries = (lists.withColumn("t", typical).withColumn("other_n", F.col("t.n")).filter(alike)
-             .filter("doc != t.doc").groupBy(F.col("doc").alias("a"), F.col("t.doc").alias("b"))
-             .agg(F.count(F.lit(1)).alias("times"))
-             .groupBy("a").agg(F.max(F.struct("times", "b")).alias("best")).select("a", "best.b"))
-    first = stored(linked(tries), "links")
-    labels = components(first)
-    # Lists with documents still apart are drawn up again from full sets, where no doubt is left about what
-    # a near-duplicate may miss; then each document apart is held against all others of its list.
     by_list = Window.partitionBy("value")
 
-    def place(listed: DataFrame) -> DataFrame:
+    def typical_links(listed: DataFrame) -> DataFrame:
+        """Links with the most typical member of a list, the one with the fewest shingles of its own.
+
+        Each document tries the one it meets most.
+        """
+        tries = (listed.withColumn("t", F.min(F.struct("own", "doc", "n")).over(by_list)).withColumn("other_n", F.col("t.n"))
+                 .filter(alike).filter("doc != t.doc").groupBy(F.col("doc").alias("a"), F.col("t.doc").alias("b"))
+                 .agg(F.count(F.lit(1)).alias("times"))
+                 .groupBy("a").agg(F.max(F.struct("times", "b")).alias("best")).select("a", "best.b"))
+        return stored(linked(tries), "links")
+
+    def place(listed: DataFrame, labels: DataFrame) -> DataFrame:
         return (listed.join(labels.withColumnRenamed("id", "doc"), "doc", "left")
                 .withColumn("component", F.coalesce("component", "doc"))
                 .withColumn("main", F.min(F.struct("own", "doc", "component")).over(by_list)["component"]))
 
-    split = (place(lists).withColumn("apart", F.max(F.col("component") != F.col("main")).over(by_list))
+    links = typical_links(lists)
+    # Lists with documents still apart are drawn up again from full sets, where no doubt is left about what
+    # a near-duplicate may miss; then each document apart is held against all others of its list.
+    split = (place(lists, components(links)).withColumn("apart", F.max(F.col("component") != F.col("main")).over(by_list))
              .filter("apart").select("doc").distinct())
     full = sets.join(split, "doc").select("doc", F.size("values").cast("long").alias("n"), F.col("values").alias("sketch"))
-    placed = stored(place(_listed(full, percent, 2**31 - 1, 0.0)), "placed-lists")
+    exact = stored(_listed(full, percent, 2**31 - 1, 0.0), "full-lists")
+    links = links.union(typical_links(exact))
+    placed = stored(place(exact, components(links)), "placed-lists")
     apart = placed.filter("component != main").select("value", F.col("doc").alias("a"), F.col("n").alias("other_n"),
-                                                      F.col("own").alias("other_own"), F.col("component").alias("other"))
-    # What only one of two documents has cannot be shared: it bounds their similarity.
-    shared = F.least((1 - F.col("own")) * F.col("n"), (1 - F.col("other_own")) * F.col("other_n"))
-    bound = 100 * shared + 1e-6 >= percent * (F.col("n") + F.col("other_n") - shared)
+                                                      F.col("rarer").alias("other_rarer"), F.col("component").alias("other"))
+    # At the rarest value that two documents share, all rarer ones of either are not shared: that bounds their similarity.
+    shared = F.least(F.col("n") - F.col("rarer"), F.col("other_n") - F.col("other_rarer"))
+    bound = 100 * shared >= percent * (F.col("n") + F.col("other_n") - shared)
     pairs = (apart.join(placed, "value").filter((F.col("component") != F.col("other")) & alike & bound)
              .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct())
-    labels = components(first.union(linked(pairs)))
+    labels = components(links.union(linked(pairs)))
     groups = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left")
               .select("set", "n", F.coalesce("component", "first").alias("component")))
     return (rows.join(groups, ["set", "n"], "left")
