@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens import schemas
 from storelens.operators import feed_state, maintenance, sales, tables
-from storelens.plans import dashboard, maintain, overview, quarantine, sync
+from storelens.plans import dashboard, history, maintain, overview, quarantine, sync
 from storelens.plans import recommendations as recommend
 from storelens.session import new_run_dir
 from storelens.sources import feeds
@@ -103,6 +103,37 @@ def latest_shop(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.latest_shop(load(spark, base, "shops"))
 
 
+def inventory_history(spark: SparkSession, base: str, shops=None) -> DataFrame:
+    return history.inventory_history(load(spark, base, "variant_snapshots"), shops)
+
+
+def restock_forecast(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, shops=None) -> DataFrame:
+    return history.restock_forecast(load(spark, base, "variant_snapshots"), _facts(spark, base), as_of, shops=shops)
+
+
+def price_change_effects(spark: SparkSession, base: str) -> DataFrame:
+    return history.price_change_effects(load(spark, base, "variant_snapshots"), _facts(spark, base))
+
+
+def rule_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return history.rule_backtest(load(spark, base, "variant_snapshots"), _facts(spark, base))
+
+
+def sync_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Counts per shop and entity; the ids behind them are written beside, one folder per finding."""
+    checks = [(feeds.scan_orders, "order_feed", "order_details", "order_id", "orders"),
+              (feeds.scan_variants, "variant_feed", "variants", "variant_id", "variants"),
+              (feeds.scan_products, "product_feed", "products", "product_id", "products")]
+    rows = None
+    for scan, feed, table, key, entity in checks:
+        found = history.audit_rows(scan(load(spark, base, feed)), load(spark, base, table), key, entity)
+        rows = found if rows is None else rows.unionByName(found)
+    path = new_run_dir(spark, "sync-audit")
+    rows.write.partitionBy("finding").parquet(path)
+    schema = "shop_domain string, entity string, id bigint, finding string"
+    return history.audit_summary(spark.read.schema(schema).parquet(path))
+
+
 # ------------------------------------------------------------ landed feeds
 
 

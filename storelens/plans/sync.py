@@ -126,14 +126,16 @@ def variant_documents(variant_feed: DataFrame) -> DataFrame:
     stock_type = feeds.json_type(doc, "inventory_quantity")
     out = d.select("shop_domain", "page_seq", "pos", *feeds.typed(doc, schemas.VARIANT_FIELDS),
                    F.to_json(doc).alias("raw_json"),
-                   (stock_type.isNotNull() & (stock_type != "VOID")).alias("_stock_given"))
+                   (stock_type.isNotNull() & (stock_type != "VOID")).alias("_stock_given"),
+                   # The cast to an integer would cut 2.5 to 2 and read true as 1.
+                   feeds.field(doc, "inventory_quantity", "string").rlike(r"^\s*[+-]?\d+(\.0*)?\s*$").alias("_stock_whole"))
     price = F.col("price")
     price_ok = price.isNull() | (price == "") | money(price).isNotNull()
-    stock_ok = ~F.col("_stock_given") | F.col("inventory_quantity").isNotNull()
+    stock_ok = ~F.col("_stock_given") | (F.col("inventory_quantity").isNotNull() & F.col("_stock_whole"))
     reason = (F.when(F.col("id").isNull(), F.lit("missing_id"))
               .when(~price_ok, F.lit("bad_price"))
               .when(~stock_ok, F.lit("bad_stock")))
-    return out.withColumn("reject_reason", reason).drop("_stock_given")
+    return out.withColumn("reject_reason", reason).drop("_stock_given", "_stock_whole")
 
 
 def variant_sync_rows(docs: DataFrame, as_of) -> DataFrame:
