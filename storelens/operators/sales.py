@@ -16,14 +16,9 @@ VARIANT_KEY = ["shop_domain", "variant_id"]
 
 
 def sales_facts(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Each stored line with its order's shop and creation time (inner match).
-
-    Stored lines that repeat a key are equal copies, so they collapse with a
-    hash ``distinct`` over three fixed-width columns, combined on the map side
-    before any shuffle.
-    """
+    """Each stored line with its order's shop and creation time (inner match)."""
     orders = shop_orders.select(F.col("id").alias("order_id"), "shop_domain", "created_at")
-    lines = order_items.select("order_id", "variant_id", "quantity").distinct()
+    lines = order_items.select("order_id", "variant_id", "quantity")
     return (lines.join(orders, "order_id", "inner")
             .select("shop_domain", "order_id", "variant_id", "quantity", "created_at"))
 

@@ -22,11 +22,6 @@ from storelens.sources import feeds
 from storelens.sources.tables import conform
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse stored copies: rows that repeat a key are equal, so any one will do."""
-    return df.dropDuplicates(list(keys))
-
-
 def new_ids(df: DataFrame, existing_ids: DataFrame, name: str = "id", order: Sequence[str] = ()) -> DataFrame:
     """Give each row a new id above every existing id, increasing in ``order``.
 
@@ -110,7 +105,7 @@ def offered_lines(offered: DataFrame) -> DataFrame:
 def upsert_order_items(order_items: DataFrame, lines: DataFrame) -> DataFrame:
     """The last quantity seen per (order, variant) replaces the stored one; nothing is summed."""
     last = pick_per_key(lines, ["order_id", "variant_id"], ["page_seq", "pos", "line_pos"], columns=["quantity"])
-    target = one_per_key(order_items.select("order_id", "variant_id", "quantity"), ["order_id", "variant_id"])
+    target = order_items.select("order_id", "variant_id", "quantity")
     return upsert(target, last, ["order_id", "variant_id"], update=["quantity"])
 
 

@@ -18,7 +18,6 @@ from storelens.functions.values import instant_lit
 from storelens.operators import feed_state, tables
 from storelens.operators.keyed import upsert
 from storelens.operators.maintenance import heal_order_items, heal_orders
-from storelens.operators.tables import one_per_key
 from storelens.operators.sales import sales_facts
 from storelens.plans import dashboard
 from storelens.plans import recommendations as recommend
@@ -273,7 +272,7 @@ def orders_catch_up(store: TableStore, as_of, page: int = 50, max_rounds: int =
     for t in taken_paths[1:]:
         applied = applied.unionByName(t)
     rows = sync.order_detail_rows(sync.latest_orders(applied), as_of)
-    store.write("order_details", upsert(one_per_key(store.read("order_details"), sync.ORDER_KEY), rows,
+    store.write("order_details", upsert(store.read("order_details"), rows,
                                         sync.ORDER_KEY, update=sync.ORDER_DETAIL_COLUMNS))
     store.commit()
     counts = applied.select("shop_domain", "id").distinct().groupBy("shop_domain").agg(

@@ -154,14 +154,15 @@ def log_rows(recs: DataFrame, as_of, window_days: int = 30) -> DataFrame:
     The id is the run time in microseconds, shifted to leave room for a
     per-run sequence: ids grow with later runs for the same variant, and
     within one run the (shop, variant) pair already makes a row unique.
+    A price too large for the log is null there.
     """
     run_micros = F.unix_micros(instant_lit(as_of))
     return recs.select(
         run_micros.alias("id"),
         "shop_domain", "variant_id",
         F.col("type").alias("rec_type"),
-        F.col("current_price").cast("decimal(12,2)").alias("current_price"),
-        F.col("suggested_price").cast("decimal(12,2)").alias("suggested_price"),
+        F.col("current_price").try_cast("decimal(12,2)").alias("current_price"),
+        F.col("suggested_price").try_cast("decimal(12,2)").alias("suggested_price"),
         F.col("suggested_change_pct").cast("double").alias("change_pct"),
         "rationale",
         F.lit(int(window_days)).cast("int").alias("window_days"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from storelens import schemas
 from storelens.functions.values import instant_lit, money
 from storelens.operators.keyed import pick_per_key, upsert
-from storelens.operators.tables import one_per_key
 from storelens.sources import feeds
 
 ORDER_KEY = ["shop_domain", "order_id"]
@@ -44,7 +43,7 @@ class SyncResult:
 
 
 def cursors(sync_state: DataFrame, cursor: str) -> DataFrame:
-    return one_per_key(sync_state, ["shop_domain"]).select("shop_domain", F.col(cursor).alias("_cursor"))
+    return sync_state.select("shop_domain", F.col(cursor).alias("_cursor"))
 
 
 def changes_since(docs: DataFrame, sync_state: DataFrame, cursor: str = "orders_cursor") -> DataFrame:
@@ -66,7 +65,7 @@ def advance_cursor(sync_state: DataFrame, applied: DataFrame, cursor: str, as_of
     """
     newest = (applied.groupBy("shop_domain").agg(F.max("updated_at").alias("_newest"))
               .filter(F.col("_newest").isNotNull()))
-    state = one_per_key(sync_state, ["shop_domain"])
+    state = sync_state
     j = state.join(newest, "shop_domain", "full_outer")
     moved = F.col("_newest").isNotNull()
     cols = []
@@ -107,7 +106,7 @@ def sync_orders(order_feed: DataFrame, order_details: DataFrame, sync_state: Dat
     """Apply order documents changed since each shop's cursor to order details."""
     docs = feeds.scan_orders(order_feed).filter(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
     batch = changes_since(docs, sync_state, "orders_cursor")
-    target = one_per_key(order_details, ORDER_KEY)
+    target = order_details
     if dry:
         return SyncResult(target, sync_state, _report(batch, sync_state, sync_state, "orders_cursor"))
     rows = order_detail_rows(latest_orders(batch), as_of)
@@ -152,7 +151,7 @@ def sync_variants(variant_feed: DataFrame, variants: DataFrame, sync_state: Data
     """Apply variant documents changed since each shop's cursor to the variants table."""
     docs = variant_documents(variant_feed)
     batch = changes_since(docs, sync_state, "variants_cursor")
-    target = one_per_key(variants, VARIANT_KEY)
+    target = variants
     quarantine = batch.filter(F.col("reject_reason").isNotNull()).select(
         F.lit("variant_feed").alias("feed"), "shop_domain", "page_seq", "pos", "id",
         F.col("reject_reason").alias("reason"))
@@ -186,7 +185,7 @@ def sync_products(product_feed: DataFrame, products: DataFrame, dry: bool = Fals
                     feeds.field(doc, "updated_at", "instant").alias("updated_at_shop")
                     ).filter(F.col("product_id").isNotNull())
     report = docs.groupBy("shop_domain").agg(F.count(F.lit(1)).cast("long").alias("documents_offered"))
-    target = one_per_key(products, PRODUCT_KEY)
+    target = products
     if dry:
         return SyncResult(target, None, report)
     last = pick_per_key(docs, PRODUCT_KEY, ["page_seq", "pos"], columns=["title", "updated_at_shop"])
@@ -233,7 +232,7 @@ def sync_variant_catalog(product_feed: DataFrame, variants: DataFrame, dry: bool
     quarantine = rows.filter(F.col("reject_reason").isNotNull()).select(
         F.lit("product_feed").alias("feed"), "shop_domain", "page_seq", "product_pos", "variant_pos",
         "variant_id", F.col("reject_reason").alias("reason"))
-    target = one_per_key(variants, VARIANT_KEY)
+    target = variants
     if dry:
         return SyncResult(target, None, report, quarantine)
     good = rows.filter(F.col("reject_reason").isNull())

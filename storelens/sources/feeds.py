@@ -24,23 +24,9 @@ from storelens.operators.keyed import pick_per_key
 PAGE_COLS = ["shop_domain", "page_seq", "landed_at"]
 
 
-def landed_pages(pages: DataFrame) -> DataFrame:
-    """One row per landed page: stored rows that repeat a ``page_seq`` are copies of one landing.
-
-    Only page ids are shuffled to find repeated ones; that set is small, so
-    Spark broadcasts it by measured size, pages without copies pass through
-    without moving their bodies, and only the repeated pages are collapsed.
-    """
-    p = pages.select(*PAGE_COLS, "body")
-    repeated = p.groupBy("page_seq").count().filter(F.col("count") > 1).select("page_seq")
-    single = p.join(repeated, "page_seq", "left_anti")
-    collapsed = p.join(repeated, "page_seq", "left_semi").distinct()
-    return single.unionByName(collapsed)
-
-
 def parsed(pages: DataFrame) -> DataFrame:
     """Pages with their body parsed once: ``doc`` is null for text that is not JSON."""
-    return landed_pages(pages).select(*PAGE_COLS, "body", F.try_parse_json("body").alias("doc"))
+    return pages.select(*PAGE_COLS, "body", F.try_parse_json("body").alias("doc"))
 
 
 def field(doc: Column, path: str, kind: str) -> Column:

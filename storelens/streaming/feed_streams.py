@@ -20,14 +20,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens import schemas
 from storelens.functions.values import instant_lit
 from storelens.operators.keyed import pick_per_key, upsert
-from storelens.operators.tables import one_per_key
 from storelens.plans import sync
 from storelens.sources import feeds
 from storelens.sources.tables import exists
@@ -116,7 +115,7 @@ def order_details_after_stream(spark: SparkSession, out_dir: str, start: DataFra
     """
     deltas = _read_deltas(spark, out_dir, "order_details", ORDER_DELTA_SCHEMA).drop("batch_id")
     best = pick_per_key(deltas, sync.ORDER_KEY, ["updated_at_shop", "page_seq", "pos"])
-    stored = one_per_key(start, sync.ORDER_KEY)
+    stored = start
     keep_stored = stored.join(best.select(*sync.ORDER_KEY, F.col("updated_at_shop").alias("_doc_time")),
                               sync.ORDER_KEY, "left")
     stored_wins = keep_stored.filter(F.col("_doc_time").isNull() | (F.col("updated_at_shop") > F.col("_doc_time")))
@@ -162,10 +161,10 @@ def variants_after_stream(spark: SparkSession, out_dir: str, start: DataFrame) -
     """The variants table after every committed batch."""
     path = os.path.join(out_dir, "variants")
     if not exists(spark, path):
-        return one_per_key(start, sync.VARIANT_KEY)
+        return start
     deltas = spark.read.parquet(path).drop("batch_id")
     best = pick_per_key(deltas, sync.VARIANT_KEY, ["updated_at_shop", "page_seq", "pos"])
-    stored = one_per_key(start, sync.VARIANT_KEY)
+    stored = start
     later = stored.join(best.select(*sync.VARIANT_KEY, F.col("updated_at_shop").alias("_doc_time")),
                         sync.VARIANT_KEY, "inner").filter(F.col("updated_at_shop") > F.col("_doc_time"))
     applied = best.join(later.select(*sync.VARIANT_KEY), sync.VARIANT_KEY, "left_anti").drop("page_seq", "pos")
@@ -208,11 +207,11 @@ def ingest_after_stream(spark: SparkSession, out_dir: str, shop_orders: DataFram
     orders_d = _read_deltas(spark, out_dir, "shop_orders", ORDER_FIRST_SCHEMA)
     first = pick_per_key(orders_d, ["id"], ["page_seq", "pos"], newest=False,
                          columns=["shop_domain", "created_at", "total_price"])
-    stored = one_per_key(shop_orders, ["id"])
+    stored = shop_orders
     orders = stored.unionByName(first.join(stored.select("id"), "id", "left_anti"))
     lines_d = _read_deltas(spark, out_dir, "order_items", LINE_LAST_SCHEMA)
     last = pick_per_key(lines_d, ["order_id", "variant_id"], ["page_seq", "pos", "line_pos"], columns=["quantity"])
-    items = upsert(one_per_key(order_items.select("order_id", "variant_id", "quantity"), ["order_id", "variant_id"]),
+    items = upsert(order_items.select("order_id", "variant_id", "quantity"),
                    last, ["order_id", "variant_id"], update=["quantity"])
     return orders, items
 
@@ -223,9 +222,10 @@ def ingest_after_stream(spark: SparkSession, out_dir: str, shop_orders: DataFram
 def capture_batch(pages: DataFrame, id_base: int) -> tuple[DataFrame, DataFrame]:
     """Snapshot rows for every variant of every product of every page in the batch.
 
-    ``captured_at`` is the page's landing time. Ids are ``id_base`` plus a
-    number made of the page, product and variant positions, so a replayed
-    batch produces the same ids and different pages never collide.
+    ``captured_at`` is the page's landing time. Ids are ``id_base`` plus the
+    page's sequence and the variant's number in the page, so a replayed batch
+    produces the same ids and no two variants share one (a page body, at most
+    2^31 bytes of text, has fewer than 2^30 variants).
     """
     from storelens.functions.values import money
     v = feeds.nested_variants(pages)
@@ -234,9 +234,9 @@ def capture_batch(pages: DataFrame, id_base: int) -> tuple[DataFrame, DataFrame]
     vid = F.try_variant_get(doc, "$.id", "bigint")
     price_text = F.try_variant_get(doc, "$.price", "string")
     price = money(price_text)
+    in_page = Window.partitionBy("page_seq").orderBy("product_pos", "variant_pos")
     rows = v.select(
-        (F.lit(id_base) + F.col("page_seq") * F.lit(1 << 24) + F.col("product_pos") * F.lit(1 << 12)
-         + F.col("variant_pos")).alias("id"),
+        (F.lit(id_base) + F.col("page_seq") * F.lit(1 << 30) + F.row_number().over(in_page)).alias("id"),
         "shop_domain", vid.alias("variant_id"), pid.alias("product_id"), price.alias("price"),
         F.coalesce(F.try_variant_get(doc, "$.inventory_quantity", "int"), F.lit(0)).alias("inventory_quantity"),
         F.col("landed_at").alias("captured_at"),

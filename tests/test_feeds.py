@@ -22,7 +22,6 @@ def test_scan_orders_dirty_pages(spark):
     feed = pages(spark, [
         (SHOP, 1, GOOD), (SHOP, 2, "not json"), (SHOP, 3, {"errors": "Throttled"}), (SHOP, 4, {"orders": []}),
         (SHOP, 5, '{"orders":[{"id":9}'), (SHOP, 6, {"orders": {"id": 1}}), (SHOP, 7, {"orders": None}),
-        (SHOP, 1, GOOD),
     ])
     rows = scan_orders(feed).orderBy("page_seq", "pos").collect()
     assert [(r.page_seq, r.pos, r.id) for r in rows] == [(1, 0, 1), (1, 1, 2), (1, 2, None)]

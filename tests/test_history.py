@@ -75,3 +75,21 @@ def test_variant_stock_must_be_whole(spark):
                                                  enumerate([3, "4", 2.5, True, None, "x", -2, 5.0], 1)]})])
     rejected = {r.id for r in variant_documents(feed).filter("reject_reason = 'bad_stock'").collect()}
     assert rejected == {3, 4, 6}
+
+
+def test_capture_keeps_every_variant_of_a_large_product(spark):
+    from storelens.streaming.feed_streams import capture_batch
+    many = [{"id": i, "price": "1.00"} for i in range(1, 5001)]
+    feed = pages(spark, [(SHOP, 1, {"products": [{"id": 1, "variants": many}, {"id": 2, "variants": many[:9]}]}),
+                         (SHOP, 2, {"products": [{"id": 1, "variants": many[:9]}]})])
+    rows, _ = capture_batch(feed, 100)
+    assert rows.select("id").distinct().count() == 5018
+
+
+def test_log_survives_a_price_beyond_its_type(spark):
+    from storelens.plans.recommendations import log_rows
+    recs = spark.createDataFrame([(SHOP, 5, "restock_alert", Decimal("99999999999.00"), None, None, "made up")],
+                                 "shop_domain string, variant_id long, type string, current_price decimal(18,2), "
+                                 "suggested_price decimal(18,2), suggested_change_pct int, rationale string")
+    row, = log_rows(recs, AS_OF).collect()
+    assert row.current_price is None and row.variant_id == 5

@@ -34,3 +34,7 @@ def test_window_filter_is_pushed_to_the_scan(spark, tiny):
 def test_snapshot_scan_reads_only_needed_columns(spark, tiny):
     text = plan_text(jobs.snapshot_counts(spark, tiny))
     assert "ReadSchema: struct<shop_domain:string,captured_at:timestamp>" in text
+
+
+def test_recommendations_read_each_feed_once(spark, tiny):
+    assert plan_text(jobs.recommendations(spark, tiny)).count("FileScan parquet") == 3
