@@ -79,3 +79,11 @@ def whole_days_between(start: Column, end: Column) -> Column:
     micros = F.unix_micros(end) - F.unix_micros(start)
     whole = micros - micros % F.lit(MICROS_PER_DAY)
     return (whole / F.lit(MICROS_PER_DAY)).cast("int")
+
+
+def in_range(name: str, value: int, low: int, high: int | None = None) -> int:
+    """A whole-number parameter, or an error if it lies outside its range."""
+    if value != int(value) or value < low or (high is not None and value > high):
+        raise ValueError(f"{name} must be a whole number " + (f"from {low} to {high}" if high is not None
+                                                              else f"of at least {low}") + f", not {value}")
+    return int(value)

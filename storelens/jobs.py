@@ -270,8 +270,12 @@ def entity_samples(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ table maintenance
 
 
-def _store(spark: SparkSession, base: str, job: str) -> TableStore:
-    return TableStore(spark, base, new_run_dir(spark, job))
+# These jobs write their tables to the new folder ``run`` (one is made up if not given). With ``after``, the
+# folder of an earlier finished run, they go on from its tables: cursors, logs and stored rows carry over.
+
+
+def _store(spark: SparkSession, base: str, job: str, run: str | None = None, after: str | None = None) -> TableStore:
+    return TableStore(spark, base, run or new_run_dir(spark, job), after=after)
 
 
 def heal_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -279,8 +283,12 @@ def heal_orders(spark: SparkSession, base: str) -> DataFrame:
     return healed.select("id", "shop_domain", "created_at", "total_price")
 
 
-def setup_tables(spark: SparkSession, base: str) -> DataFrame:
-    return maintain.setup_tables(_store(spark, base, "setup"))
+def setup_tables(spark: SparkSession, base: str, shop: str | None = None, as_of=DEFAULT_AS_OF, run: str | None = None,
+                 after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "setup", run, after)
+    out = maintain.setup_tables(store, shop, as_of)
+    store.commit()
+    return out
 
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -289,40 +297,46 @@ def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
                                         load(spark, base, "order_items"), load(spark, base, "variant_snapshots"))
 
 
-def cascade_delete_shops(spark: SparkSession, base: str, shops=("tallgrass-outfitters.example",)) -> DataFrame:
-    return maintain.cascade_delete_shops(_store(spark, base, "cascade-delete"), list(shops))
+def cascade_delete_shops(spark: SparkSession, base: str, shops=("tallgrass-outfitters.example",),
+                         run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.cascade_delete_shops(_store(spark, base, "cascade-delete", run, after), list(shops))
 
 
-def register_shops(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    store = _store(spark, base, "register-shops")
+def register_shops(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                   run: str | None = None, after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "register-shops", run, after)
     out = maintain.register_shops(store, as_of)
     store.commit()
     return out
 
 
-def insert_orders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    store = _store(spark, base, "insert-orders")
+def insert_orders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                  run: str | None = None, after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "insert-orders", run, after)
     out = maintain.insert_orders(store, as_of, 120)
     store.commit()
     return out
 
 
-def upsert_order_items(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    store = _store(spark, base, "upsert-order-items")
+def upsert_order_items(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                       run: str | None = None, after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "upsert-order-items", run, after)
     out = maintain.upsert_order_items(store, as_of, 120)
     store.commit()
     return out
 
 
-def append_snapshots(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    store = _store(spark, base, "append-snapshots")
+def append_snapshots(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                     run: str | None = None, after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "append-snapshots", run, after)
     out = maintain.append_snapshots(store, as_of)
     store.commit()
     return out
 
 
-def ingest_daily(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return maintain.ingest_daily(_store(spark, base, "ingest-daily"), as_of, 120)
+def ingest_daily(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                 run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.ingest_daily(_store(spark, base, "ingest-daily", run, after), as_of, 120)
 
 
 def changes_since(spark: SparkSession, base: str) -> DataFrame:
@@ -331,10 +345,14 @@ def changes_since(spark: SparkSession, base: str) -> DataFrame:
         "shop_domain", "page_seq", "pos", "id", "updated_at")
 
 
-def advance_cursor(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    state = load(spark, base, "sync_state")
-    batch = sync.changes_since(feeds.scan_orders(load(spark, base, "order_feed")), state)
-    return sync.advance_cursor(state, batch, "orders_cursor", as_of)
+def advance_cursor(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run: str | None = None,
+                   after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "advance-cursor", run, after)
+    state = store.read("sync_state")
+    batch = sync.changes_since(feeds.scan_orders(store.read("order_feed")), state)
+    out = store.write("sync_state", sync.advance_cursor(state, batch, "orders_cursor", as_of))
+    store.commit()
+    return out
 
 
 def sync_preview(spark: SparkSession, base: str) -> DataFrame:
@@ -342,28 +360,32 @@ def sync_preview(spark: SparkSession, base: str) -> DataFrame:
                              load(spark, base, "product_feed"), load(spark, base, "sync_state"))
 
 
-def sync_orders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-orders"), "orders", as_of, dry=False).table
+def sync_orders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-orders", run, after), "orders", as_of, dry=False).table
 
 
-def sync_variants(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-variants"), "variants", as_of, dry=False).table
+def sync_variants(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                  run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-variants", run, after), "variants", as_of, dry=False).table
 
 
-def sync_products(spark: SparkSession, base: str) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-products"), "products", dry=False).table
+def sync_products(spark: SparkSession, base: str, run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-products", run, after), "products", dry=False).table
 
 
-def sync_variant_catalog(spark: SparkSession, base: str) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-variant-catalog"), "catalog").table
+def sync_variant_catalog(spark: SparkSession, base: str, run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.run_sync(_store(spark, base, "sync-variant-catalog", run, after), "catalog").table
 
 
-def log_recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return maintain.log_recommendations(_store(spark, base, "log-recommendations"), as_of)
+def log_recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                        run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.log_recommendations(_store(spark, base, "log-recommendations", run, after), as_of)
 
 
-def nightly_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return maintain.nightly_refresh(_store(spark, base, "nightly-refresh"), as_of)
+def nightly_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                    run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.nightly_refresh(_store(spark, base, "nightly-refresh", run, after), as_of)
 
 
 def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -376,39 +398,53 @@ def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ streams
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    out = new_run_dir(spark, job)
+# A stream keeps its progress and its batches in ``folder``. Given the same one again, it reads only pages landed since.
+
+
+def _stream_dirs(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+    out = folder or new_run_dir(spark, job)
     return out, f"{out}/_checkpoint"
 
 
-def stream_order_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    out, checkpoint = _stream_dirs(spark, "stream-order-sync")
-    source = streams.page_stream(spark, base, "order_feed.parquet")
-    streams.stream_order_sync(spark, source, out, checkpoint, as_of)
-    table = streams.order_details_after_stream(spark, out, load(spark, base, "order_details"), as_of)
+def stream_order_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
+                      run: str | None = None, after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "order-sync-tables", run, after)
+    out, checkpoint = _stream_dirs(spark, "stream-order-sync", folder)
+    streams.stream_order_sync(spark, streams.feed_stream(spark, base, "order_feed"), out, checkpoint, as_of)
+    table = store.write("order_details", streams.order_details_after_stream(spark, out, store.read("order_details"), as_of))
+    store.write("sync_state", streams.merged_cursors(spark, out, store.read("sync_state"), "orders_cursor", as_of))
+    store.commit()
     return table.drop("updated_at")
 
 
-def stream_variant_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    out, checkpoint = _stream_dirs(spark, "stream-variant-sync")
-    source = streams.page_stream(spark, base, "variant_feed.parquet")
-    streams.stream_variant_sync(spark, source, out, checkpoint, as_of)
-    return streams.variants_after_stream(spark, out, load(spark, base, "variants"))
+def stream_variant_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
+                        run: str | None = None, after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "variant-sync-tables", run, after)
+    out, checkpoint = _stream_dirs(spark, "stream-variant-sync", folder)
+    streams.stream_variant_sync(spark, streams.feed_stream(spark, base, "variant_feed"), out, checkpoint, as_of)
+    table = store.write("variants", streams.variants_after_stream(spark, out, store.read("variants")))
+    store.write("sync_state", streams.merged_cursors(spark, out, store.read("sync_state"), "variants_cursor", as_of))
+    store.commit()
+    return table
 
 
-def stream_order_ingest(spark: SparkSession, base: str) -> DataFrame:
-    out, checkpoint = _stream_dirs(spark, "stream-order-ingest")
-    source = streams.page_stream(spark, base, "order_feed.parquet")
-    streams.stream_order_ingest(spark, source, out, checkpoint)
-    orders, items = streams.ingest_after_stream(spark, out, load(spark, base, "shop_orders"),
-                                                load(spark, base, "order_items"))
-    return items.join(orders.withColumnRenamed("id", "order_id"), "order_id", "inner").select(
+def stream_order_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
+                        run: str | None = None, after: str | None = None) -> DataFrame:
+    store = _store(spark, base, "order-ingest-tables", run, after)
+    out, checkpoint = _stream_dirs(spark, "stream-order-ingest", folder)
+    streams.stream_order_ingest(spark, streams.feed_stream(spark, base, "order_feed"), out, checkpoint)
+    store.write("shops", streams.shops_after_stream(spark, out, store.read("shops"), as_of))
+    next_orders, next_items = streams.ingest_after_stream(spark, out, store.read("shop_orders"), store.read("order_items"))
+    orders, items = store.write("shop_orders", next_orders), store.write("order_items", next_items)
+    store.commit()
+    return items.select("order_id", "variant_id", "quantity").join(
+        orders.withColumnRenamed("id", "order_id"), "order_id", "inner").select(
         "order_id", "variant_id", "quantity", "shop_domain", "created_at", "total_price")
 
 
-def stream_snapshot_capture(spark: SparkSession, base: str) -> DataFrame:
-    out, checkpoint = _stream_dirs(spark, "stream-snapshot-capture")
-    source = streams.page_stream(spark, base, "product_feed.parquet")
+def stream_snapshot_capture(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-snapshot-capture", folder)
+    source = streams.feed_stream(spark, base, "product_feed")
     id_base = streams.id_base_for(spark, out, load(spark, base, "variant_snapshots"))
     streams.stream_snapshot_capture(spark, source, out, checkpoint, id_base)
     return streams.captured_rows(spark, out).select(
@@ -416,5 +452,6 @@ def stream_snapshot_capture(spark: SparkSession, base: str) -> DataFrame:
         "product_title", "variant_title")
 
 
-def orders_catch_up(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return maintain.orders_catch_up(_store(spark, base, "orders-catch-up"), as_of)
+def orders_catch_up(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                    run: str | None = None, after: str | None = None) -> DataFrame:
+    return maintain.orders_catch_up(_store(spark, base, "orders-catch-up", run, after), as_of)

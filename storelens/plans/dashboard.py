@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.pricing import reprice
-from storelens.functions.values import days_before, instant_lit, whole_days_between
+from storelens.functions.values import days_before, in_range, instant_lit, whole_days_between
 from storelens.operators.keyed import newest_first_nulls, pick_per_key
 from storelens.operators.sales import (VARIANT_KEY, in_window, inventory_activity, latest_snapshots,
                                        units_sold)
@@ -20,7 +20,7 @@ from storelens.operators.sales import (VARIANT_KEY, in_window, inventory_activit
 
 @dataclass(frozen=True)
 class SlowMoverParams:
-    """Slow-mover thresholds, clamped to the ranges the dashboard accepts."""
+    """Slow-mover thresholds; values outside the ranges the dashboard accepts raise an error."""
 
     window_days: int = 120
     min_stock: int = 20
@@ -28,14 +28,10 @@ class SlowMoverParams:
     discount_pct: int = -5
     max_sales: int = 1
 
-    def clamped(self) -> "SlowMoverParams":
-        return SlowMoverParams(
-            window_days=min(max(int(self.window_days), 30), 365),
-            min_stock=max(int(self.min_stock), 0),
-            inactivity_days=max(int(self.inactivity_days), 0),
-            discount_pct=int(self.discount_pct),
-            max_sales=max(int(self.max_sales), 0),
-        )
+    def __post_init__(self):
+        in_range("window_days", self.window_days, 30, 365)
+        for name in ("min_stock", "inactivity_days", "max_sales"):
+            in_range(name, getattr(self, name), 0)
 
 
 # Preset values offered by the dashboard for each slow-mover threshold.
@@ -65,7 +61,7 @@ def slow_movers(snapshots: DataFrame, facts: DataFrame, as_of,
     never sold or last sold at least ``inactivity_days`` whole days ago.
     Ordered by stock descending, then last sale ascending with never-sold first.
     """
-    p = params.clamped()
+    p = params
     act = inventory_activity(snapshots, facts, as_of, p.window_days)
     days = whole_days_between(F.col("last_sold_at"), instant_lit(as_of))
     out = (act.withColumn("days_since_last_sale", days)
@@ -157,7 +153,7 @@ def top_sellers(facts: DataFrame, snapshots: DataFrame, as_of, window_days: int
     variants by a join (broadcast at run time when the ranked set is small) and
     the latest row is picked among the matches only.
     """
-    window_days = min(max(int(window_days), 30), 365)
+    window_days = in_range("window_days", window_days, 30, 365)
     ranked = rank_within_shop(units_sold(facts, as_of, window_days), "qty_sold", k)
     matched = snapshots.join(ranked.select(*VARIANT_KEY), VARIANT_KEY, "left_semi")
     titles = pick_per_key(matched, VARIANT_KEY, [*newest_first_nulls("captured_at"), F.col("id")],
@@ -233,7 +229,7 @@ def approx_distinct_variants_sold(shops: DataFrame, facts: DataFrame, as_of, day
 def dashboard_metrics(shops: DataFrame, shop_orders: DataFrame, facts: DataFrame, snapshots: DataFrame,
                       as_of, window_days: int = 120) -> DataFrame:
     """Headline counts per registered shop: stored orders, window variants sold, snapshot rows."""
-    window_days = min(max(int(window_days), 30), 365)
+    window_days = in_range("window_days", window_days, 30, 365)
     orders = shop_orders.groupBy("shop_domain").agg(F.count(F.lit(1)).alias("orders_in_db"))
     sold = _distinct_variants(facts, "unique_variants_sold_window", in_window("created_at", as_of, window_days))
     snaps = snapshots.groupBy("shop_domain").agg(F.count(F.lit(1)).alias("variant_snapshots_total"))

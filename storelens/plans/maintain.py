@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens import schemas
-from storelens.functions.values import instant_lit
+from storelens.functions.values import in_range, instant_lit
 from storelens.operators import feed_state, tables
 from storelens.operators.keyed import upsert
 from storelens.operators.maintenance import heal_order_items, heal_orders
@@ -24,7 +24,7 @@ from storelens.plans import recommendations as recommend
 from storelens.plans import sync
 from storelens.sources import feeds
 from storelens.sources.store import TableStore
-from storelens.sources.tables import conform, read_table
+from storelens.sources.tables import conform
 
 STORED_TABLES = ["shops", "sync_state", "shop_orders", "order_items", "variant_snapshots", "order_details",
                  "products", "variants", "rec_logs"]
@@ -36,13 +36,8 @@ def setup_tables(store: TableStore, configured_shop: str | None = None, as_of=No
     Returns the healed order lines ``(order_id, variant_id, quantity, shop_domain)``.
     Running it on its own output changes nothing.
     """
-    spark = store.spark
-    raw_orders = read_table(spark, store.base, "shop_orders") if store.has_base("shop_orders") \
-        else store.read("shop_orders")
-    orders = store.write("shop_orders", conform(heal_orders(raw_orders), schemas.SHOP_ORDERS))
-    raw_items = read_table(spark, store.base, "order_items") if store.has_base("order_items") \
-        else store.read("order_items")
-    healed = heal_order_items(raw_items, orders)
+    orders = store.write("shop_orders", conform(heal_orders(store.as_stored("shop_orders")), schemas.SHOP_ORDERS))
+    healed = heal_order_items(store.as_stored("order_items"), orders)
     if "shop_domain" not in healed.columns:
         healed = healed.withColumn("shop_domain", F.lit(None).cast("string"))
     items = store.write("order_items", healed.select("order_id", "variant_id", "quantity", "shop_domain"))
@@ -112,7 +107,7 @@ def ingest_counters(order_feed: DataFrame, product_feed: DataFrame, as_of, days:
 
 def ingest_daily(store: TableStore, as_of, days: int = 120, commit: bool = True) -> DataFrame:
     """Register shops, store recent orders and lines, snapshot the catalog; per-shop counters."""
-    days = min(max(int(days), 1), 365)
+    days = in_range("days", days, 1, 365)
     register_shops(store, as_of)
     insert_orders(store, as_of, days)
     upsert_order_items(store, as_of, days)
@@ -220,7 +215,7 @@ def nightly_refresh(store: TableStore, as_of, ingest_days: int = 120, window_day
     return metrics
 
 
-def orders_catch_up(store: TableStore, as_of, page: int = 50, max_rounds: int = 100_000) -> DataFrame:
+def orders_catch_up(store: TableStore, as_of, page: int = 50) -> DataFrame:
     """Page-sized order syncs for every shop at once, repeated until no cursor moves.
 
     Each round, every shop still catching up takes its first ``page`` documents
@@ -248,10 +243,7 @@ def orders_catch_up(store: TableStore, as_of, page: int = 50, max_rounds: int =
     progress = store.write_side("catch_up_progress", progress)
     taken_paths = []
     order = Window.partitionBy("shop_domain").orderBy("updated_at", "page_seq", "pos")
-    for _ in range(max_rounds):
-        active = progress.filter(~F.col("done")).select("shop_domain", "cursor")
-        if active.limit(1).count() == 0:
-            break
+    while not (active := progress.filter(~F.col("done")).select("shop_domain", "cursor")).isEmpty():
         cand = docs.join(active, "shop_domain").filter(F.col("cursor").isNull() | (F.col("updated_at") >= F.col("cursor")))
         taken = (cand.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= page)
                  .drop("_n", "cursor"))
@@ -268,8 +260,8 @@ def orders_catch_up(store: TableStore, as_of, page: int = 50, max_rounds: int =
             (F.col("done") | ~moved).alias("done")))
         round_state = sync.advance_cursor(state, taken, "orders_cursor", as_of)
         state = store.write("sync_state", round_state)
-    applied = taken_paths[0]
-    for t in taken_paths[1:]:
+    applied = docs.limit(0)
+    for t in taken_paths:
         applied = applied.unionByName(t)
     rows = sync.order_detail_rows(sync.latest_orders(applied), as_of)
     store.write("order_details", upsert(store.read("order_details"), rows,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.pricing import reprice
-from storelens.functions.values import instant_lit, positive_price
+from storelens.functions.values import in_range, instant_lit, positive_price
 from storelens.operators import feed_state
 from storelens.operators.sales import VARIANT_KEY, in_window
 
@@ -58,7 +58,7 @@ def recommendations(variant_feed: DataFrame, product_feed: DataFrame, order_feed
 
     Ordered by window sales descending, then stock descending.
     """
-    days = min(max(int(window_days), 1), 90)
+    days = in_range("window_days", window_days, 1, 90)
     eligible = rule_eligible_variants(variant_feed, product_feed)
     sold = feed_state.units_sold_from_feed(order_feed, as_of, days, name="sales")
     v = eligible.join(sold, VARIANT_KEY, "left").withColumn("sales", F.coalesce("sales", F.lit(0)).cast("long"))
@@ -110,7 +110,7 @@ def restock_alerts(recs: DataFrame) -> DataFrame:
 def recommendation_summary(variant_feed: DataFrame, order_feed: DataFrame, recs: DataFrame, as_of,
                            window_days: int = 30) -> DataFrame:
     """Per shop: variants and window orders the rules looked at, and actions produced."""
-    days = min(max(int(window_days), 1), 90)
+    days = in_range("window_days", window_days, 1, 90)
     shops = variant_feed.select("shop_domain").union(order_feed.select("shop_domain")).distinct()
     variants = (feed_state.feeds.scan_variants(variant_feed).filter(F.col("id").isNotNull())
                 .select("shop_domain", "id").distinct()

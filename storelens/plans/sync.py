@@ -104,15 +104,15 @@ def latest_orders(docs: DataFrame) -> DataFrame:
 def sync_orders(order_feed: DataFrame, order_details: DataFrame, sync_state: DataFrame, as_of,
                 dry: bool = False) -> SyncResult:
     """Apply order documents changed since each shop's cursor to order details."""
-    docs = feeds.scan_orders(order_feed).filter(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
-    batch = changes_since(docs, sync_state, "orders_cursor")
+    offered = changes_since(feeds.scan_orders(order_feed), sync_state, "orders_cursor")
+    batch = offered.filter(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
     target = order_details
     if dry:
-        return SyncResult(target, sync_state, _report(batch, sync_state, sync_state, "orders_cursor"))
+        return SyncResult(target, sync_state, _report(offered, sync_state, sync_state, "orders_cursor"))
     rows = order_detail_rows(latest_orders(batch), as_of)
     table = upsert(target, rows, ORDER_KEY, update=ORDER_DETAIL_COLUMNS)
     state = advance_cursor(sync_state, batch, "orders_cursor", as_of)
-    return SyncResult(table, state, _report(batch, sync_state, state, "orders_cursor"))
+    return SyncResult(table, state, _report(offered, sync_state, state, "orders_cursor"))
 
 
 # ------------------------------------------------------------------ variants

@@ -7,7 +7,9 @@ Appends (snapshots, logs) are written as new folders beside the base table
 and read as a union. Reading a table back after writing it cuts the lineage,
 so later steps and retries after a lost executor start from stored files.
 A run is complete only once ``<run>/_COMMITTED`` exists: a failed run leaves
-no committed tables behind.
+no committed tables behind. That file names the folders of the run's tables, so
+the next run can start ``after`` it: stored tables come from there, newly landed
+feeds from the base folder.
 """
 
 from __future__ import annotations
@@ -18,19 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens import schemas
 from storelens.session import new_run_dir
-from storelens.sources.tables import conform, empty_table, exists, load, table_path
+from storelens.sources.tables import conform, empty_table, exists, load, read_table, table_path
+
+COMMITTED = "table_name string, path string, appended array<string>"
 
 
 class TableStore:
-    """Tables of one job run: base tables, overridden by what the run has written."""
+    """Tables of one job run: base tables, overridden by those of the run ``after`` which it starts and by its own."""
 
-    def __init__(self, spark: SparkSession, base: str, run_dir: str | None = None, job: str = "run"):
+    def __init__(self, spark: SparkSession, base: str, run_dir: str | None = None, job: str = "run",
+                 after: str | None = None):
         self.spark = spark
         self.base = base
         self.run_dir = run_dir or new_run_dir(spark, job)
         self._written: dict[str, str] = {}
         self._appended: dict[str, list[str]] = {}
         self._seq = 0
+        if after:
+            for r in spark.read.schema(COMMITTED).json(os.path.join(after, "_COMMITTED")).collect():  # a row per table
+                self._appended[r.table_name] = r.appended
+                if r.path:
+                    self._written[r.table_name] = r.path
 
     def _path(self, name: str) -> str:
         self._seq += 1
@@ -47,10 +57,16 @@ class TableStore:
             df = load(self.spark, self.base, name)
         else:
             df = empty_table(self.spark, name)
-        for path in self._appended.get(name, []):
-            df = df.unionByName(conform(self.spark.read.parquet(path), schemas.TABLES[name]))
+        if added := self._appended.get(name):
+            df = df.unionByName(conform(self.spark.read.parquet(*added), schemas.TABLES[name]))
         return df
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with all columns it was stored with, legacy ones included."""
+        if name in self._written or name in self._appended or not self.has_base(name):
+            return self.read(name)
+        return read_table(self.spark, self.base, name)
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write the next state of a table to a new folder and read it back."""
         path = self._path(name)
@@ -73,6 +89,7 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def commit(self) -> None:
-        """Mark the run complete; until then none of its tables count as written."""
-        self.spark.createDataFrame([(self.run_dir,)], "run string").coalesce(1) \
+        """Mark the run complete and name its tables; until then none of them count as written."""
+        rows = [(n, self._written.get(n), self._appended.get(n, [])) for n in {**self._written, **self._appended}]
+        self.spark.createDataFrame(rows, COMMITTED).coalesce(1) \
             .write.mode("errorifexists").json(os.path.join(self.run_dir, "_COMMITTED"))

@@ -32,8 +32,13 @@ from storelens.sources import feeds
 from storelens.sources.tables import exists
 
 
-def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+def feed_stream(spark: SparkSession, base: str, feed: str) -> DataFrame:
+    """A stored feed as a stream, be it one file or a folder of files, with or without ``.parquet`` in its name."""
+    return page_stream(spark, os.path.join(base, feed + "{.parquet,}"))
+
+
+def page_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                recursive: bool = False) -> DataFrame:
     """Landed pages of a feed folder as a stream, with the declared page schema.
 
     ``recursive`` also reads files in sub-folders (pages landed per day or per batch).
@@ -41,15 +46,16 @@ def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     reader = spark.readStream.schema(schemas.PAGES)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def _write_delta(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
+def _write_delta(df: DataFrame, out_dir: str, name: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows and read them back, so that what follows doesn't compute them again."""
+    path = os.path.join(out_dir, name, f"batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _read_deltas(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
@@ -72,10 +78,10 @@ def _cursor_delta(applied: DataFrame) -> DataFrame:
 
 
 def merged_cursors(spark: SparkSession, out_dir: str, sync_state: DataFrame, cursor: str, as_of) -> DataFrame:
-    """The sync state after all committed batches: each cursor is the newest applied time."""
+    """The sync state after all committed batches: each cursor is the newest applied time, and never moves back."""
     deltas = _read_deltas(spark, out_dir, f"{cursor}s", "shop_domain string, cursor timestamp, batch_id int")
     applied = deltas.select("shop_domain", F.col("cursor").alias("updated_at"))
-    return sync.advance_cursor(sync_state, applied, cursor, as_of)
+    return sync.advance_cursor(sync_state, sync.changes_since(applied, sync_state, cursor), cursor, as_of)
 
 
 # ------------------------------------------------------------------ order details
@@ -99,8 +105,7 @@ def order_sync_batch(pages: DataFrame, as_of) -> DataFrame:
 def stream_order_sync(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str, as_of) -> None:
     """Keep order details current from a stream of order pages."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = order_sync_batch(batch, as_of)
-        _write_delta(delta, out_dir, "order_details", batch_id)
+        delta = _write_delta(order_sync_batch(batch, as_of), out_dir, "order_details", batch_id)
         _write_delta(_cursor_delta(delta.withColumnRenamed("updated_at_shop", "updated_at")),
                      out_dir, "orders_cursors", batch_id)
 
@@ -150,7 +155,7 @@ def stream_variant_sync(spark: SparkSession, stream: DataFrame, out_dir: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta, skipped = variant_sync_batch(batch, as_of)
         _write_delta(skipped, out_dir, "quarantine", batch_id)
-        _write_delta(delta, out_dir, "variants", batch_id)
+        delta = _write_delta(delta, out_dir, "variants", batch_id)
         _write_delta(_cursor_delta(delta.withColumnRenamed("updated_at", "_run").withColumnRenamed(
             "updated_at_shop", "updated_at")), out_dir, "variants_cursors", batch_id)
 
@@ -186,6 +191,7 @@ def stream_order_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, ch
     from storelens.operators.tables import offered_lines
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_delta(batch.select("shop_domain").distinct(), out_dir, "shops_seen", batch_id)
         docs = feeds.scan_orders(batch).filter(F.col("id").isNotNull())
         first = pick_per_key(docs, ["id"], ["page_seq", "pos"], newest=False,
                              columns=["shop_domain", "created_at", "total_price", "page_seq", "pos"])
@@ -196,11 +202,18 @@ def stream_order_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, ch
         last = pick_per_key(lines, ["order_id", "variant_id"], ["page_seq", "pos", "line_pos"],
                             columns=["quantity", "page_seq", "pos", "line_pos"])
         _write_delta(last, out_dir, "order_items", batch_id)
-        _write_delta(batch.select("shop_domain").distinct(), out_dir, "shops_seen", batch_id)
 
     run_available(stream, handle, checkpoint)
 
 
+def shops_after_stream(spark: SparkSession, out_dir: str, shops: DataFrame, as_of) -> DataFrame:
+    """Registered shops, with those that committed batches brought in."""
+    from storelens.operators.tables import register_shops
+
+    seen = _read_deltas(spark, out_dir, "shops_seen", "shop_domain string, batch_id int")
+    return register_shops(shops, seen, seen, as_of)
+
+
 def ingest_after_stream(spark: SparkSession, out_dir: str, shop_orders: DataFrame,
                         order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored orders and lines after every committed batch."""
