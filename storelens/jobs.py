@@ -378,6 +378,11 @@ def sync_variant_catalog(spark: SparkSession, base: str, run: str | None = None,
     return maintain.run_sync(_store(spark, base, "sync-variant-catalog", run, after), "catalog").table
 
 
+def merge_variant_catalog(spark: SparkSession, base: str, run: str | None = None, after: str | None = None) -> DataFrame:
+    """The variants table with the landed product catalog merged in."""
+    return maintain.run_sync(_store(spark, base, "merge-variant-catalog", run, after), "catalog", dry=False).table
+
+
 def log_recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                         run: str | None = None, after: str | None = None) -> DataFrame:
     return maintain.log_recommendations(_store(spark, base, "log-recommendations", run, after), as_of)

@@ -54,10 +54,7 @@ def rule_eligible_variants(variant_feed: DataFrame, product_feed: DataFrame) ->
 
 def recommendations(variant_feed: DataFrame, product_feed: DataFrame, order_feed: DataFrame, as_of,
                     window_days: int = 30) -> DataFrame:
-    """At most one action per eligible variant, with suggested price and rationale.
-
-    Ordered by window sales descending, then stock descending.
-    """
+    """At most one action per eligible variant, with suggested price and rationale, in no set order."""
     days = in_range("window_days", window_days, 1, 90)
     eligible = rule_eligible_variants(variant_feed, product_feed)
     sold = feed_state.units_sold_from_feed(order_feed, as_of, days, name="sales")
@@ -85,8 +82,7 @@ def recommendations(variant_feed: DataFrame, product_feed: DataFrame, order_feed
                reprice(F.col("price"), F.col("suggested_change_pct"))).alias("suggested_price"),
         "suggested_change_pct", "product_type",
         rationale.alias("rationale"),
-    ).orderBy(F.col("sales_in_window").desc(), F.col("inventory_quantity").desc(),
-              F.col("shop_domain"), F.col("variant_id")))
+    ))
 
 
 RULE_COLUMNS = ["shop_domain", "variant_id", "product_id", "sku", "title", "current_price",

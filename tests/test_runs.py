@@ -74,3 +74,15 @@ def test_parameters_outside_their_range_raise(spark):
     empty = spark.createDataFrame([], schemas.PAGES)
     with pytest.raises(ValueError, match="from 1 to 90"):
         recommendations(empty, empty, empty, LATER, window_days=91)
+
+
+def test_catalog_merge_keeps_product_and_creation_of_known_variants(spark):
+    base = landed(spark, [])
+    # Variant 7 is known under product 1; the catalog now lists it, and a new one, under product 2.
+    jobs.sync_variants(spark, base, run=(first := new_run_dir(spark, "first")))
+    product = {"id": 2, "title": "Cups", "variants": [{**VARIANT, "product_id": 2, "price": "12.00"},
+                                                      {**VARIANT, "id": 8, "product_id": 2}]}
+    pages(spark, [(SHOP, 1, {"products": [product]})]).write.mode("append").parquet(
+        os.path.join(base, "product_feed.parquet"))
+    rows = jobs.merge_variant_catalog(spark, base, after=first).collect()
+    assert sorted((r.variant_id, r.product_id, str(r.price)) for r in rows) == [(7, 1, "12.00"), (8, 2, "10.00")]
