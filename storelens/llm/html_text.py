@@ -91,27 +91,31 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """The main text of a page, one block a line; empty if there is none.
 
-    Where a page marks its article, any text in it is a surge; elsewhere the
-    lines of a window must hold ``surge`` characters outside links. The text
-    reaches from the first surge to the last dive and takes in the lines that
-    touch them.
+    Text starts where the lines of a window hold ``surge`` characters outside
+    links, or a quarter of the page's fullest window if that is less, reaches to
+    the last such window, and takes in the lines that touch it. Where a page marks
+    an article, lines outside it are summed apart and weigh a quarter.
     """
     if not page:
         return ""
     lines = page_lines(page)
     marked = any(size and article for _, size, article in lines)
-    sizes = [size if article or not marked else 0 for _, size, article in lines]
-    least = 1 if marked else surge
-    sums = [sum(sizes[i:i + window]) for i in range(len(sizes))]
-    high = [i for i, total in enumerate(sums) if total >= least]
-    if not high:
-        return ""
-    first, last = high[0], min(high[-1] + window, len(sizes)) - 1
-    while first > 0 and sizes[first - 1]:
-        first -= 1
-    while last + 1 < len(sizes) and sizes[last + 1]:
-        last += 1
-    return "\n".join(line[0] for line, size in zip(lines[first:last + 1], sizes[first:last + 1]) if size)
+    chosen, sums = set(), {}
+    for part in (True, False):
+        sizes = [size / (4 if marked and not part else 1) if article == part else 0 for _, size, article in lines]
+        sums[part] = sizes, [sum(sizes[i:i + window]) for i in range(len(sizes))]
+    least = min(surge, max((x for _, totals in sums.values() for x in totals), default=0) / 4)
+    for sizes, totals in sums.values():
+        high = [i for i, total in enumerate(totals) if total >= least > 0]
+        if not high:
+            continue
+        first, last = high[0], min(high[-1] + window, len(sizes)) - 1
+        while first > 0 and sizes[first - 1]:
+            first -= 1
+        while last + 1 < len(sizes) and sizes[last + 1]:
+            last += 1
+        chosen.update(i for i in range(first, last + 1) if sizes[i])
+    return "\n".join(lines[i][0] for i in sorted(chosen))
 
 
 def extract(pages: DataFrame, page: str = "html") -> DataFrame:
