@@ -27,12 +27,11 @@ RESULT_COLUMNS = ["feed", "shop_domain", "page_seq", "pos", "sub_pos", "reason"]
 
 def _page_rejects(feed: str, pages: DataFrame) -> DataFrame:
     p = feeds.parsed(pages)
-    doc = F.col("doc")
-    member = F.try_variant_get(doc, f"$.{MEMBERS[feed]}", "array<variant>")
-    has_errors = F.try_variant_get(doc, "$.errors", "variant").isNotNull()
-    shop_ok = F.schema_of_variant(F.try_variant_get(doc, "$.shop", "variant")).startswith("OBJECT") \
+    member = feeds.member(MEMBERS[feed], "array<variant>")
+    has_errors = feeds.member("errors").isNotNull()
+    shop_ok = F.schema_of_variant(feeds.member("shop")).startswith("OBJECT") \
         if feed == "account_feed" else F.lit(False)
-    reason = (F.when(doc.isNull(), F.lit("not_json"))
+    reason = (F.when(feeds.not_json(), F.lit("not_json"))
               .when(has_errors, F.lit("api_error"))
               .when(member.isNull() & ~F.coalesce(shop_ok, F.lit(False)), F.lit("no_member")))
     return (p.withColumn("reason", reason).filter(F.col("reason").isNotNull())

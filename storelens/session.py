@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.ansi.enabled": "true",
+    # A repeated key in one document must not cost its whole page; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

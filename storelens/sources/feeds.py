@@ -2,7 +2,8 @@
 
 A landed page is ``(shop_domain, page_seq, landed_at, body)`` where ``body`` is
 the JSON text as fetched. Each body is parsed once into a VARIANT (a body that
-is not JSON gives null), the envelope array (``orders``, ``products``, ...)
+is not JSON gives null; one too large for a VARIANT is read member by member,
+each array element into a VARIANT of its own), the envelope array (``orders``, ``products``, ...)
 is exploded with its 0-based positions, and fields are read with declared
 types. A missing, null or non-array member yields no documents. Every landed
 copy of a page is kept; choosing the current copy is a separate step.
@@ -23,12 +24,31 @@ from storelens.operators.keyed import pick_per_key
 
 PAGE_COLS = ["shop_domain", "page_seq", "landed_at"]
 
+# Shorter bodies always fit a VARIANT, so one without a value is not JSON.
+LARGE_BODY = 16 << 20
+
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Pages with their body parsed once: ``doc`` is null for text that is not JSON."""
+    """Pages with their body parsed once: ``doc`` is null for text that is not JSON or too large for one value."""
     return pages.select(*PAGE_COLS, "body", F.try_parse_json("body").alias("doc"))
 
 
+def _maybe_large() -> Column:
+    return F.col("doc").isNull() & (F.octet_length("body") >= LARGE_BODY)
+
+
+def not_json() -> Column:
+    """Whether the body of a parsed page is not JSON."""
+    apart = F.when(_maybe_large(), F.from_json("body", "map<string,string>"))
+    return F.col("doc").isNull() & apart.isNull()
+
+
+def member(name: str, kind: str = "variant") -> Column:
+    """A top-level member of a parsed page, also where the page is too large for one value."""
+    return (F.when(_maybe_large(), F.from_json("body", f"{name} {kind}")[name])
+            .otherwise(F.try_variant_get("doc", f"$.{name}", kind)))
+
+
 def field(doc: Column, path: str, kind: str) -> Column:
     """A declared-type field of a VARIANT document.
 
@@ -54,11 +74,10 @@ def typed(doc: Column, fields) -> list[Column]:
     return [field(doc, path, kind).alias(name) for name, path, kind in fields]
 
 
-def documents(pages: DataFrame, member: str) -> DataFrame:
-    """One row per element of the ``member`` array of each page, with its position."""
-    arr = F.try_variant_get(F.col("doc"), f"$.{member}", "array<variant>")
+def documents(pages: DataFrame, name: str) -> DataFrame:
+    """One row per element of the ``name`` array of each page, with its position."""
     return (parsed(pages)
-            .select(*PAGE_COLS, F.posexplode(arr).alias("pos", "doc"))
+            .select(*PAGE_COLS, F.posexplode(member(name, "array<variant>")).alias("pos", "doc"))
             .withColumn("pos", F.col("pos").cast("int")))
 
 
@@ -108,8 +127,7 @@ def scan_customers(account_feed: DataFrame) -> DataFrame:
 def shop_documents(account_feed: DataFrame) -> DataFrame:
     """Account pages whose ``shop`` member is an object, with the profile fields."""
     p = parsed(account_feed)
-    shop = F.try_variant_get(F.col("doc"), "$.shop", "variant")
-    return (p.withColumn("shop", shop)
+    return (p.withColumn("shop", member("shop"))
             .filter(F.schema_of_variant(F.col("shop")).startswith("OBJECT"))
             .select("shop_domain", "page_seq", *typed(F.col("shop"), schemas.SHOP_FIELDS)))
 
@@ -155,8 +173,8 @@ def variant_recordset(product_feed: DataFrame) -> DataFrame:
 def page_health(pages: DataFrame) -> DataFrame:
     """Per shop: landed pages, bodies that are not JSON, and bodies carrying an ``errors`` member."""
     p = parsed(pages)
-    api_error = F.try_variant_get(F.col("doc"), "$.errors", "variant").isNotNull()
+    api_error = member("errors").isNotNull()
     return p.groupBy("shop_domain").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(F.col("doc").isNull(), 1)).alias("not_json"),
+        F.count(F.when(not_json(), 1)).alias("not_json"),
         F.count(F.when(api_error, 1)).alias("api_error"))

@@ -1,5 +1,7 @@
 """Scans of landed pages with made-up dirty bodies."""
 
+from pyspark.sql import functions as F
+
 from storelens.operators.feed_state import current_feed_orders, order_lines, product_variants
 from storelens.plans.quarantine import feed_quarantine
 from storelens.sources.feeds import scan_orders, scan_products, shop_profiles
@@ -62,3 +64,16 @@ def test_products_titles_and_variants(spark):
     assert pv[10].product_id == 1 and pv[10].product_title is None and str(pv[10].price) == "1.01"
     assert pv[10].inventory_quantity == 0 and pv[11].variant_title is None and pv[11].inventory_quantity == 4
     assert shop_profiles(feed).first().name == "Later"
+
+
+def test_a_repeated_key_keeps_its_page(spark):
+    feed = pages(spark, [(SHOP, 1, '{"orders":[{"id":1,"name":"a","name":"b"},{"id":2}]}')])
+    assert sorted((r.id, r.name) for r in scan_orders(feed).collect()) == [(1, "b"), (2, None)]
+
+
+def test_a_page_too_large_for_one_value_keeps_its_documents(spark):
+    order = F.concat(F.lit('{"id":7,"note":"'), F.repeat(F.lit("x"), 10_000_000), F.lit('"}'))
+    body = F.concat(F.lit('{"orders":['), F.array_join(F.array_repeat(order, 14), ","), F.lit("]}"))
+    feed = pages(spark, [(SHOP, 1, "")]).withColumn("body", body)
+    assert [(r.pos, r.id) for r in scan_orders(feed).select("pos", "id").collect()] == [(i, 7) for i in range(14)]
+    assert feed_quarantine(feed, feed.limit(0), feed.limit(0), feed.limit(0)).filter("pos IS NULL").count() == 0
