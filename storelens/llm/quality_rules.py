@@ -9,7 +9,7 @@ aside for the next rule. The finished list is one Spark conditional expression.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +36,9 @@ class Literal:
         c = F.col(self.statistic)
         return c >= self.value if self.at_least else c < self.value
 
+    def met(self, row: dict) -> bool:
+        return (row[self.statistic] >= self.value) == self.at_least
+
 
 @dataclass(frozen=True)
 class Training:
@@ -113,22 +116,21 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, sample: int) -> Data
                     (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("held_back"), *STATISTICS))
 
 
-def _covered(rows: DataFrame, rule: Sequence[Literal]) -> DataFrame:
-    for literal in rule:
-        rows = rows.filter(literal.column())
-    return rows
+def _covered(rows: Sequence[dict], rule: Sequence[Literal]) -> list[dict]:
+    return [r for r in rows if all(x.met(r) for x in rule)]
 
 
-def _histograms(rows: DataFrame, cuts: dict[str, list[float]]) -> dict[str, list[tuple[int, int]]]:
-    """For each statistic, (low, all) counts of the rows between its cuts, in one pass."""
-    places = F.array(*[
-        F.struct(F.lit(name).alias("statistic"),
-                 sum((F.when(F.col(name) >= c, 1).otherwise(0) for c in cuts[name]), F.lit(0)).alias("bin"))
-        for name in cuts])
-    counted = (rows.select("low", F.explode(places).alias("p")).groupBy("p.statistic", "p.bin")
-               .agg(F.sum("low").alias("low"), F.count(F.lit(1)).alias("n")))
-    found = defaultdict(lambda: (0, 0), {(r.statistic, r.bin): (r.low, r.n) for r in counted.toLocalIterator()})
-    return {name: [found[name, b] for b in range(len(cuts[name]) + 1)] for name in cuts}
+def _histograms(rows: Sequence[dict], cuts: dict[str, list[float]]) -> dict[str, list[tuple[int, int]]]:
+    """For each statistic, (low, all) counts of the rows between its cuts."""
+    out = {}
+    for name, at in cuts.items():
+        low, n = [0] * (len(at) + 1), [0] * (len(at) + 1)
+        for r in rows:
+            place = bisect_right(at, r[name])
+            low[place] += r["low"]
+            n[place] += 1
+        out[name] = list(zip(low, n))
+    return out
 
 
 def _best_literal(histograms, cuts, support: int) -> tuple[Literal | None, float]:
@@ -144,21 +146,23 @@ def _best_literal(histograms, cuts, support: int) -> tuple[Literal | None, float
     return best, score[0]
 
 
-def _precision(rows: DataFrame, rule: Sequence[Literal]) -> tuple[float, int]:
-    r = _covered(rows, rule).agg(F.coalesce(F.sum("low"), F.lit(0)).alias("low"), F.count(F.lit(1)).alias("n")).first()
-    return (r.low / r.n if r.n else 0.0), r.low
+def _precision(rows: Sequence[dict], rule: Sequence[Literal]) -> tuple[float, int]:
+    found = _covered(rows, rule)
+    low = sum(r["low"] for r in found)
+    return (low / len(found) if found else 0.0), low
 
 
 def learn_rules(rows: DataFrame, training: Training = Training()) -> list[list[Literal]]:
     """Learn the decision list from labelled statistics; empty if no rule is precise enough.
 
-    Only thresholds and counts reach the driver; each growth step is one
-    aggregation over the bounded labelled table.
+    The labelled rows, at most ``training.sample`` of ten numbers each, are fetched once;
+    growing and pruning on them takes no Spark jobs.
     """
     spread = rows.agg(*[F.percentile_approx(c, [i / training.bins for i in range(1, training.bins)], 2000).alias(c)
                         for c in STATISTICS]).first()
     cuts = {c: sorted(set(spread[c] or [])) for c in STATISTICS}
-    grow, hold = rows.filter("NOT held_back"), rows.filter("held_back")
+    fetched = [r.asDict() for r in rows.limit(training.sample).collect()]
+    grow, hold = [r for r in fetched if not r["held_back"]], [r for r in fetched if r["held_back"]]
     found: list[list[Literal]] = []
     while len(found) < training.rules:
         rule: list[Literal] = []
@@ -167,7 +171,7 @@ def learn_rules(rows: DataFrame, training: Training = Training()) -> list[list[L
             literal, now = _best_literal(_histograms(inside, cuts), cuts, training.support)
             if literal is None or now <= purity + 0.005:
                 break
-            rule, purity, inside = [*rule, literal], now, inside.filter(literal.column())
+            rule, purity, inside = [*rule, literal], now, _covered(inside, [literal])
         if not rule:
             break
         # Prune: drop trailing thresholds while the held-back rows say that costs no precision.
@@ -177,10 +181,7 @@ def learn_rules(rows: DataFrame, training: Training = Training()) -> list[list[L
         if score < training.precision or hits < training.support // 3:
             break
         found.append(rule)
-        covered = F.lit(True)
-        for literal in rule:
-            covered = covered & literal.column()
-        grow, hold = grow.filter(~covered), hold.filter(~covered)
+        grow, hold = ([r for r in part if not all(x.met(r) for x in rule)] for part in (grow, hold))
     return found
 
 
