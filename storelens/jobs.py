@@ -10,10 +10,11 @@ maintain tables also write the next state under the session's storage root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens import schemas
 from storelens.operators import feed_state, maintenance, sales, tables
-from storelens.plans import dashboard, history, maintain, overview, quarantine, sync
+from storelens.plans import catch_up, dashboard, history, maintain, overview, quarantine, sync
 from storelens.plans import recommendations as recommend
 from storelens.session import new_run_dir
 from storelens.sources import feeds
@@ -24,6 +25,9 @@ from storelens.streaming import feed_streams as streams
 # Reporting instant used when no other is given: the end of the loaded period.
 DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
 
+# Weekly runs around that time, made up for by default.
+MISSED_RUNS = ("2026-06-24T00:00:00Z", DEFAULT_AS_OF, "2026-07-08T00:00:00Z")
+
 
 def _facts(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_facts(load(spark, base, "order_items"), load(spark, base, "shop_orders"))
@@ -230,8 +234,14 @@ def recommendation_labels(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -
 # ------------------------------------------------------------ overviews
 
 
-def first_sync_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return overview.first_sync_summary(_feed(spark, base, "order_feed"), _feed(spark, base, "variant_feed"), as_of)
+def first_sync_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run: str | None = None) -> DataFrame:
+    """The first-sync summary; its top sellers and unsold highlights are written beside it, to the folder ``run``."""
+    store = _store(spark, base, "first-sync", run)
+    orders, variants = store.documents("order_feed"), store.documents("variant_feed")
+    store.write_side("top_sellers_with_stock", overview.top_sellers_with_stock(orders, variants, as_of))
+    store.write_side("unsold_highlights", overview.unsold_highlights(orders, variants, as_of))
+    return store.write_side("first_sync_summary", overview.first_sync_summary(
+        store.read("order_feed"), store.read("variant_feed"), as_of, order_documents=orders, variant_documents=variants))
 
 
 def top_sellers_with_stock(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -302,6 +312,32 @@ def cascade_delete_shops(spark: SparkSession, base: str, shops=("tallgrass-outfi
     return maintain.cascade_delete_shops(_store(spark, base, "cascade-delete", run, after), list(shops))
 
 
+def record_installs(spark: SparkSession, base: str, installs: DataFrame, as_of=DEFAULT_AS_OF, run: str | None = None,
+                    after: str | None = None) -> DataFrame:
+    """The shops table with a batch of installs (shop_domain, scope, seq) recorded."""
+    store = _store(spark, base, "record-installs", run, after)
+    out = store.write("shops", tables.upsert_shops(store.read("shops"), installs, as_of))
+    store.commit()
+    return out
+
+
+def erase_records(spark: SparkSession, base: str, shops=("tallgrass-outfitters.example",), order_ids=None,
+                  run: str | None = None, after: str | None = None) -> DataFrame:
+    """Carry out erasure requests for shops and order ids (by default, all orders stored before August 2025).
+
+    Without an earlier run there is no log of recommendations yet, so one is drawn up first.
+    """
+    store = _store(spark, base, "erase-records", run, after)
+    if not after:
+        maintain.log_recommendations(store, DEFAULT_AS_OF, commit=False)
+    if order_ids is None:
+        old = F.col("created_at") < F.lit("2025-08-01T00:00:00Z").cast("timestamp")
+        orders = store.read("shop_orders").filter(old).select(F.col("id").alias("order_id"))
+    else:
+        orders = spark.createDataFrame([(i,) for i in order_ids], "order_id bigint")
+    return maintain.erase_records(store, shops, orders)
+
+
 def register_shops(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                    run: str | None = None, after: str | None = None) -> DataFrame:
     store = _store(spark, base, "register-shops", run, after)
@@ -362,25 +398,22 @@ def sync_preview(spark: SparkSession, base: str) -> DataFrame:
 
 def sync_orders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                 run: str | None = None, after: str | None = None) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-orders", run, after), "orders", as_of, dry=False).table
+    return maintain.run_sync(_store(spark, base, "sync-orders", run, after), "orders", as_of).table
 
 
 def sync_variants(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                   run: str | None = None, after: str | None = None) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-variants", run, after), "variants", as_of, dry=False).table
+    return maintain.run_sync(_store(spark, base, "sync-variants", run, after), "variants", as_of).table
 
 
 def sync_products(spark: SparkSession, base: str, run: str | None = None, after: str | None = None) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-products", run, after), "products", dry=False).table
+    return maintain.run_sync(_store(spark, base, "sync-products", run, after), "products").table
 
 
-def sync_variant_catalog(spark: SparkSession, base: str, run: str | None = None, after: str | None = None) -> DataFrame:
-    return maintain.run_sync(_store(spark, base, "sync-variant-catalog", run, after), "catalog").table
-
-
-def merge_variant_catalog(spark: SparkSession, base: str, run: str | None = None, after: str | None = None) -> DataFrame:
-    """The variants table with the landed product catalog merged in."""
-    return maintain.run_sync(_store(spark, base, "merge-variant-catalog", run, after), "catalog", dry=False).table
+def sync_variant_catalog(spark: SparkSession, base: str, dry: bool = False, run: str | None = None,
+                         after: str | None = None) -> DataFrame:
+    """The variants table with the landed product catalog merged in; with ``dry``, the table as it is."""
+    return maintain.run_sync(_store(spark, base, "sync-variant-catalog", run, after), "catalog", dry=dry).table
 
 
 def log_recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
@@ -388,6 +421,15 @@ def log_recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     return maintain.log_recommendations(_store(spark, base, "log-recommendations", run, after), as_of)
 
 
+def missed_runs(spark: SparkSession, base: str, run_times=MISSED_RUNS, folder: str | None = None,
+                after: str | None = None) -> DataFrame:
+    """Order syncs and recommendation logs for missed run times, each going on from the run before.
+
+    Given the ``folder`` of a chain that was stopped, it resumes at the first run that did not finish.
+    """
+    return catch_up.missed_runs(spark, base, run_times, folder or new_run_dir(spark, "missed-runs"), after)
+
+
 def nightly_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                     run: str | None = None, after: str | None = None) -> DataFrame:
     return maintain.nightly_refresh(_store(spark, base, "nightly-refresh", run, after), as_of)
@@ -403,21 +445,27 @@ def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ streams
 
 
-# A stream keeps its progress and its batches in ``folder``. Given the same one again, it reads only pages landed since.
+# A stream keeps its progress and its batches in ``folder``. Given the same one again, it reads only pages landed since,
+# and with ``after``, the last run of the stream, only the batches that run has not merged yet.
 
 
-def _stream_dirs(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, store: TableStore, job: str, folder: str | None) -> tuple[str, str, int]:
     out = folder or new_run_dir(spark, job)
-    return out, f"{out}/_checkpoint"
+    return out, f"{out}/_checkpoint", streams.merged_batch(store, out)
+
+
+def _upsert(store: TableStore, name: str, changes: sync.Changes) -> DataFrame:
+    return store.upsert(name, changes.rows, changes.keys, update=changes.update, insert=changes.insert)
 
 
 def stream_order_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
                       run: str | None = None, after: str | None = None) -> DataFrame:
     store = _store(spark, base, "order-sync-tables", run, after)
-    out, checkpoint = _stream_dirs(spark, "stream-order-sync", folder)
+    out, checkpoint, since = _stream_dirs(spark, store, "stream-order-sync", folder)
     streams.stream_order_sync(spark, streams.feed_stream(spark, base, "order_feed"), out, checkpoint, as_of)
-    table = store.write("order_details", streams.order_details_after_stream(spark, out, store.read("order_details"), as_of))
-    store.write("sync_state", streams.merged_cursors(spark, out, store.read("sync_state"), "orders_cursor", as_of))
+    table = _upsert(store, "order_details", streams.order_changes(spark, out, store.read("order_details"), as_of, since))
+    store.write("sync_state", streams.merged_cursors(spark, out, store.read("sync_state"), "orders_cursor", as_of, since))
+    streams.record_merged(store, out, "order_details")
     store.commit()
     return table.drop("updated_at")
 
@@ -425,10 +473,11 @@ def stream_order_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folde
 def stream_variant_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
                         run: str | None = None, after: str | None = None) -> DataFrame:
     store = _store(spark, base, "variant-sync-tables", run, after)
-    out, checkpoint = _stream_dirs(spark, "stream-variant-sync", folder)
+    out, checkpoint, since = _stream_dirs(spark, store, "stream-variant-sync", folder)
     streams.stream_variant_sync(spark, streams.feed_stream(spark, base, "variant_feed"), out, checkpoint, as_of)
-    table = store.write("variants", streams.variants_after_stream(spark, out, store.read("variants")))
-    store.write("sync_state", streams.merged_cursors(spark, out, store.read("sync_state"), "variants_cursor", as_of))
+    table = _upsert(store, "variants", streams.variant_changes(spark, out, store.read("variants"), since))
+    store.write("sync_state", streams.merged_cursors(spark, out, store.read("sync_state"), "variants_cursor", as_of, since))
+    streams.record_merged(store, out, "variants")
     store.commit()
     return table
 
@@ -436,22 +485,29 @@ def stream_variant_sync(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, fol
 def stream_order_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
                         run: str | None = None, after: str | None = None) -> DataFrame:
     store = _store(spark, base, "order-ingest-tables", run, after)
-    out, checkpoint = _stream_dirs(spark, "stream-order-ingest", folder)
+    out, checkpoint, since = _stream_dirs(spark, store, "stream-order-ingest", folder)
     streams.stream_order_ingest(spark, streams.feed_stream(spark, base, "order_feed"), out, checkpoint)
-    store.write("shops", streams.shops_after_stream(spark, out, store.read("shops"), as_of))
-    next_orders, next_items = streams.ingest_after_stream(spark, out, store.read("shop_orders"), store.read("order_items"))
-    orders, items = store.write("shop_orders", next_orders), store.write("order_items", next_items)
+    store.write("shops", streams.shops_after_stream(spark, out, store.read("shops"), as_of, since))
+    fresh, lines = streams.ingested(spark, out, store.read("shop_orders"), since)
+    store.append("shop_orders", fresh)
+    items = store.upsert("order_items", lines, tables.LINE_KEY, update=["quantity"])
+    streams.record_merged(store, out, "shop_orders")
     store.commit()
     return items.select("order_id", "variant_id", "quantity").join(
-        orders.withColumnRenamed("id", "order_id"), "order_id", "inner").select(
+        store.read("shop_orders").withColumnRenamed("id", "order_id"), "order_id", "inner").select(
         "order_id", "variant_id", "quantity", "shop_domain", "created_at", "total_price")
 
 
-def stream_snapshot_capture(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    out, checkpoint = _stream_dirs(spark, "stream-snapshot-capture", folder)
-    source = streams.feed_stream(spark, base, "product_feed")
-    id_base = streams.id_base_for(spark, out, load(spark, base, "variant_snapshots"))
-    streams.stream_snapshot_capture(spark, source, out, checkpoint, id_base)
+def stream_snapshot_capture(spark: SparkSession, base: str, folder: str | None = None, run: str | None = None,
+                            after: str | None = None) -> DataFrame:
+    """All captures of the stream so far; new ones are appended to the stored snapshots."""
+    store = _store(spark, base, "snapshot-capture-tables", run, after)
+    out, checkpoint, since = _stream_dirs(spark, store, "stream-snapshot-capture", folder)
+    id_base = streams.id_base_for(spark, out, store.read("variant_snapshots"))
+    streams.stream_snapshot_capture(spark, streams.feed_stream(spark, base, "product_feed"), out, checkpoint, id_base)
+    store.append("variant_snapshots", streams.captured_rows(spark, out, since))
+    streams.record_merged(store, out, "variant_snapshots")
+    store.commit()
     return streams.captured_rows(spark, out).select(
         "shop_domain", "variant_id", "product_id", "price", "inventory_quantity", "captured_at",
         "product_title", "variant_title")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storelens import schemas
 from storelens.functions.values import instant_lit, is_finite_decimal, money
 from storelens.operators import feed_state
-from storelens.operators.keyed import pick_per_key, upsert
+from storelens.operators.keyed import pick_per_key
 from storelens.operators.sales import in_window
 from storelens.sources import feeds
 from storelens.sources.tables import conform
@@ -75,11 +75,11 @@ def offered_orders(order_feed: DataFrame, as_of, days: int) -> DataFrame:
     return feeds.scan_orders(order_feed).filter(in_window("created_at", as_of, days))
 
 
-def insert_orders(shop_orders: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """First write wins on the order id: known ids keep their row.
+def new_orders(shop_orders: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """First write wins on the order id: only orders that are not stored yet give rows to add.
 
     A new id takes its first landed copy whose total is empty, null or a
-    decimal. Returns ``(next table, quarantined copies)``; copies whose total
+    decimal. Returns ``(rows to append, quarantined copies)``; copies whose total
     is not a number are quarantined.
     """
     text = F.col("total_price")
@@ -91,7 +91,7 @@ def insert_orders(shop_orders: DataFrame, offered: DataFrame) -> tuple[DataFrame
                          columns=["shop_domain", "created_at", "total_price"])
     fresh = (first.join(shop_orders.select("id"), "id", "left_anti")
              .select("id", "shop_domain", "created_at", money(F.col("total_price"), 18, 2).alias("total_price")))
-    return shop_orders.unionByName(fresh), bad
+    return fresh, bad
 
 
 def offered_lines(offered: DataFrame) -> DataFrame:
@@ -102,11 +102,12 @@ def offered_lines(offered: DataFrame) -> DataFrame:
             .filter(F.col("order_id").isNotNull() & feed_state.valid_line()))
 
 
-def upsert_order_items(order_items: DataFrame, lines: DataFrame) -> DataFrame:
-    """The last quantity seen per (order, variant) replaces the stored one; nothing is summed."""
-    last = pick_per_key(lines, ["order_id", "variant_id"], ["page_seq", "pos", "line_pos"], columns=["quantity"])
-    target = order_items.select("order_id", "variant_id", "quantity")
-    return upsert(target, last, ["order_id", "variant_id"], update=["quantity"])
+LINE_KEY = ["order_id", "variant_id"]
+
+
+def last_quantities(lines: DataFrame) -> DataFrame:
+    """The last quantity seen per (order, variant), which replaces the stored one; nothing is summed."""
+    return pick_per_key(lines, LINE_KEY, ["page_seq", "pos", "line_pos"], columns=["quantity"])
 
 
 # ------------------------------------------------------------------ snapshots
@@ -122,8 +123,7 @@ def snapshot_rows(product_feed: DataFrame, snapshots: DataFrame, as_of) -> tuple
     """
     pv = feed_state.product_variants(product_feed)
     bad_price = F.col("price_text").isNotNull() & F.col("price").isNull()
-    rows = new_ids(pv.filter(~bad_price), snapshots.select("id"),
-                   order=["shop_domain", "product_id", "variant_id"])
+    rows = new_ids(pv.filter(~bad_price), snapshots.select("id"))
     out = rows.select("id", "shop_domain", "variant_id", "product_id", "price", "inventory_quantity",
                       instant_lit(as_of).alias("captured_at"), "product_title", "variant_title")
     bad = pv.filter(bad_price).select("shop_domain", "product_id", "variant_id", "price_text",
@@ -134,16 +134,9 @@ def snapshot_rows(product_feed: DataFrame, snapshots: DataFrame, as_of) -> tuple
 # ------------------------------------------------------------------ logs
 
 
-def append_log(logs: DataFrame, rows: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
-    """Append a run's log rows; a rerun of the same run replaces its own rows.
-
-    Rows of a run carry ``created_at = as_of``. Returns ``(next log, appended rows)``
-    with new ids above every id kept in the log.
-    """
-    kept = logs.filter(F.col("created_at").isNull() | (F.col("created_at") != instant_lit(as_of)))
-    numbered = new_ids(rows.drop("id"), kept.select("id"), order=["shop_domain", "variant_id"])
-    appended = conform(numbered, schemas.REC_LOGS)
-    return kept.unionByName(appended), appended
+def numbered_log_rows(logs: DataFrame, rows: DataFrame) -> DataFrame:
+    """A run's log rows with new ids above every id in the log."""
+    return conform(new_ids(rows.drop("id"), logs.select("id")), schemas.REC_LOGS)
 
 
 # ------------------------------------------------------------------ audits and deletes

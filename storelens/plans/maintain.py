@@ -34,15 +34,18 @@ def setup_tables(store: TableStore, configured_shop: str | None = None, as_of=No
     """Heal legacy columns, conform every stored table, and seed the configured shop.
 
     Returns the healed order lines ``(order_id, variant_id, quantity, shop_domain)``.
-    Running it on its own output changes nothing.
+    Tables that have just their declared columns already are not written again, so running it on its own output
+    changes nothing.
     """
-    orders = store.write("shop_orders", conform(heal_orders(store.as_stored("shop_orders")), schemas.SHOP_ORDERS))
+    if not store.is_current("shop_orders"):
+        store.write("shop_orders", conform(heal_orders(store.as_stored("shop_orders")), schemas.SHOP_ORDERS))
+    orders = store.read("shop_orders")
     healed = heal_order_items(store.as_stored("order_items"), orders)
     if "shop_domain" not in healed.columns:
         healed = healed.withColumn("shop_domain", F.lit(None).cast("string"))
     items = store.write("order_items", healed.select("order_id", "variant_id", "quantity", "shop_domain"))
     for name in STORED_TABLES:
-        if name not in ("shop_orders", "order_items"):
+        if name not in ("shop_orders", "order_items") and not store.is_current(name):
             store.write(name, store.read(name))
     if configured_shop:
         shops = store.read("shops")
@@ -62,16 +65,17 @@ def register_shops(store: TableStore, as_of) -> DataFrame:
 
 
 def insert_orders(store: TableStore, as_of, days: int = 120) -> DataFrame:
-    offered = tables.offered_orders(store.read("order_feed"), as_of, days)
-    nxt, bad = tables.insert_orders(store.read("shop_orders"), offered)
+    offered = tables.offered_orders(store.documents("order_feed"), as_of, days)
+    fresh, bad = tables.new_orders(store.read("shop_orders"), offered)
     store.write_side("quarantine_orders", bad)
-    return store.write("shop_orders", nxt)
+    store.append("shop_orders", fresh)
+    return store.read("shop_orders")
 
 
 def upsert_order_items(store: TableStore, as_of, days: int = 120) -> DataFrame:
-    offered = tables.offered_orders(store.read("order_feed"), as_of, days)
-    nxt = tables.upsert_order_items(store.read("order_items"), tables.offered_lines(offered))
-    return store.write("order_items", nxt)
+    offered = tables.offered_orders(store.documents("order_feed"), as_of, days)
+    return store.upsert("order_items", tables.last_quantities(tables.offered_lines(offered)), tables.LINE_KEY,
+                        update=["quantity"])
 
 
 def append_snapshots(store: TableStore, as_of) -> DataFrame:
@@ -82,7 +86,7 @@ def append_snapshots(store: TableStore, as_of) -> DataFrame:
     if replayed:
         existing = store.write("variant_snapshots",
                                existing.filter(F.col("captured_at").isNull() | (F.col("captured_at") != stamp)))
-    rows, bad = tables.snapshot_rows(store.read("product_feed"), existing, as_of)
+    rows, bad = tables.snapshot_rows(store.documents("product_feed"), existing, as_of)
     store.write_side("quarantine_snapshots", bad)
     return store.append("variant_snapshots", rows)
 
@@ -113,38 +117,33 @@ def ingest_daily(store: TableStore, as_of, days: int = 120, commit: bool = True)
     upsert_order_items(store, as_of, days)
     append_snapshots(store, as_of)
     counters = store.write_side("ingest_counters",
-                                ingest_counters(store.read("order_feed"), store.read("product_feed"), as_of, days))
+                                ingest_counters(store.documents("order_feed"), store.documents("product_feed"), as_of, days))
     if commit:
         store.commit()
     return counters
 
 
-def run_sync(store: TableStore, kind: str, as_of=None, dry: bool | None = None, commit: bool = True):
+def run_sync(store: TableStore, kind: str, as_of=None, dry: bool = False, commit: bool = True):
     """Run one sync (orders, variants, products or catalog) and write its outputs.
 
-    The table is written before the cursor. A dry run writes nothing.
+    The table is written before the cursor. A dry run writes no table.
     """
     if kind == "orders":
-        res = sync.sync_orders(store.read("order_feed"), store.read("order_details"), store.read("sync_state"),
-                               as_of, dry=bool(dry))
-        name = "order_details"
+        name, res = "order_details", sync.sync_orders(store.documents("order_feed"), store.read("order_details"),
+                                                      store.read("sync_state"), as_of, dry)
     elif kind == "variants":
-        res = sync.sync_variants(store.read("variant_feed"), store.read("variants"), store.read("sync_state"),
-                                 as_of, dry=bool(dry))
-        name = "variants"
+        name, res = "variants", sync.sync_variants(store.documents("variant_feed"), store.read("variants"),
+                                                   store.read("sync_state"), as_of, dry)
     elif kind == "products":
-        res = sync.sync_products(store.read("product_feed"), store.read("products"), dry=bool(dry))
-        name = "products"
+        name, res = "products", sync.sync_products(store.documents("product_feed"), store.read("products"), dry)
     elif kind == "catalog":
-        res = sync.sync_variant_catalog(store.read("product_feed"), store.read("variants"),
-                                        dry=True if dry is None else dry)
-        name = "variants"
+        name, res = "variants", sync.sync_variant_catalog(store.documents("product_feed"), store.read("variants"), dry)
     else:
         raise ValueError(kind)
-    is_dry = (dry is None and kind == "catalog") or bool(dry)
-    if is_dry:
+    if dry:
         return res
-    table = store.write(name, res.table)
+    changes = res.changes
+    table = store.upsert(name, changes.rows, changes.keys, update=changes.update, insert=changes.insert)
     if res.quarantine is not None:
         store.write_side(f"quarantine_{kind}", res.quarantine)
     report = store.write_side(f"report_{kind}", res.report)
@@ -178,15 +177,58 @@ def cascade_delete_shops(store: TableStore, domains: Sequence[str]) -> DataFrame
                                              "rows_after bigint")
 
 
-def log_recommendations(store: TableStore, as_of, window_days: int = 30) -> DataFrame:
-    """Append this run's recommendations to the log, replacing the run's own earlier rows."""
-    recs = recommend.recommendations(store.read("variant_feed"), store.read("product_feed"),
-                                     store.read("order_feed"), as_of, window_days)
-    rows = recommend.log_rows(recs, as_of, window_days)
-    nxt, appended = tables.append_log(store.read("rec_logs"), rows, as_of)
-    store.write("rec_logs", nxt)
+ERASED_TABLES = {  # Tables that erasure requests reach, and their column of order ids, if any.
+    "shops": None, "installs": None, "sync_state": None, "shop_orders": "id", "order_items": "order_id",
+    "order_details": "order_id", "variant_snapshots": None, "products": None, "variants": None, "rec_logs": None}
+
+
+def erase_records(store: TableStore, shops: Sequence[str], orders: DataFrame) -> DataFrame:
+    """Remove shops and orders (a table of ``order_id``), with all that depends on them, from every stored table.
+
+    Order lines go with the stored order that they belong to; lines of orders not in store stay. Returns per
+    table the rows before, removed and after. A table without such rows is not written again.
+    """
+    requested = store.write_side("erasure_orders", orders.select("order_id").filter("order_id IS NOT NULL").distinct())
+
+    def marked(name: str, ids: DataFrame) -> DataFrame:
+        df, key = store.read(name), ERASED_TABLES[name]
+        gone = F.lit(False)
+        if "shop_domain" in df.columns:
+            gone = F.coalesce(F.col("shop_domain").isin(list(shops)), gone)
+        if key:
+            df = df.join(ids.select(F.col("order_id").alias("_asked")), F.col(key) == F.col("_asked"), "left")
+            gone = gone | F.col("_asked").isNotNull()
+        return df.withColumn("_gone", gone)
+
+    removed = store.write_side("erased_orders", marked("shop_orders", requested).filter("_gone")
+                               .select(F.col("id").alias("order_id")).filter("order_id IS NOT NULL").distinct())
+    rows = []
+    for name in ERASED_TABLES:
+        found = marked(name, removed if name == "order_items" else requested)
+        n, gone = found.agg(F.count(F.lit(1)), F.count_if("_gone")).first()
+        if gone:
+            store.write(name, found.filter("NOT _gone").drop("_gone", "_asked"))
+        rows.append((name, n, gone, n - gone))
     store.commit()
-    return store.read("rec_logs").filter(F.col("created_at") == instant_lit(as_of))
+    return store.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, "
+                                             "rows_after bigint")
+
+
+def write_log(store: TableStore, recs: DataFrame, as_of, window_days: int = 30) -> DataFrame:
+    """Append a run's recommendations to the log; a rerun of the same run replaces its own rows."""
+    logs, own = store.read("rec_logs"), F.col("created_at").eqNullSafe(instant_lit(as_of))
+    if not logs.filter(own).isEmpty():
+        logs = store.write("rec_logs", logs.filter(~own))
+    return store.append("rec_logs", tables.numbered_log_rows(logs, recommend.log_rows(recs, as_of, window_days)))
+
+
+def log_recommendations(store: TableStore, as_of, window_days: int = 30, commit: bool = True) -> DataFrame:
+    """Append this run's recommendations to the log, and return the rows added."""
+    rows = write_log(store, recommend.recommendations(*map(store.documents, ["variant_feed", "product_feed", "order_feed"]),
+                                                      as_of, window_days), as_of, window_days)
+    if commit:
+        store.commit()
+    return rows
 
 
 def nightly_refresh(store: TableStore, as_of, ingest_days: int = 120, window_days: int = 120,
@@ -197,20 +239,17 @@ def nightly_refresh(store: TableStore, as_of, ingest_days: int = 120, window_day
     """
     setup_tables(store, configured_shop, as_of)
     ingest_daily(store, as_of, ingest_days, commit=False)
-    for kind in ["orders", "variants", "products"]:
-        run_sync(store, kind, as_of, dry=False, commit=False)
-    run_sync(store, "catalog", as_of, dry=False, commit=False)
+    for kind in ["orders", "variants", "products", "catalog"]:
+        run_sync(store, kind, as_of, commit=False)
     facts = sales_facts(store.read("order_items"), store.read("shop_orders"))
     snaps = store.read("variant_snapshots")
     metrics = store.write_side("dashboard_metrics", dashboard.dashboard_metrics(
         store.read("shops"), store.read("shop_orders"), facts, snaps, as_of, window_days))
     store.write_side("top_sellers", dashboard.top_sellers(facts, snaps, as_of, window_days))
     store.write_side("slow_movers", dashboard.slow_movers(snaps, facts, as_of))
-    recs = recommend.recommendations(store.read("variant_feed"), store.read("product_feed"),
-                                     store.read("order_feed"), as_of)
-    store.write_side("recommendations", recs)
-    nxt, _ = tables.append_log(store.read("rec_logs"), recommend.log_rows(recs, as_of), as_of)
-    store.write("rec_logs", nxt)
+    recs = store.write_side("recommendations", recommend.recommendations(
+        *map(store.documents, ["variant_feed", "product_feed", "order_feed"]), as_of))
+    write_log(store, recs, as_of)
     store.commit()
     return metrics
 

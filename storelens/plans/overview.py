@@ -37,14 +37,19 @@ def _count_distinct_ids(docs: DataFrame, name: str) -> DataFrame:
             .groupBy("shop_domain").agg(F.count(F.lit(1)).alias(name)))
 
 
-def first_sync_summary(order_feed: DataFrame, variant_feed: DataFrame, as_of, days: int = 60) -> DataFrame:
-    """Per shop: window orders and pages fetched, variants sampled, distinct variants sold."""
-    orders = feeds.scan_orders(order_feed)
+def first_sync_summary(order_feed: DataFrame, variant_feed: DataFrame, as_of, days: int = 60,
+                       order_documents: DataFrame | None = None, variant_documents: DataFrame | None = None) -> DataFrame:
+    """Per shop: window orders and pages fetched, variants sampled, distinct variants sold.
+
+    Documents parsed before may be given, so that only the pages' shops and numbers are read from the feeds.
+    """
+    orders = feeds.scan_orders(order_feed if order_documents is None else order_documents)
     fetched = (orders.filter(in_window("created_at", as_of, days))
                .groupBy("shop_domain").agg(F.count(F.lit(1)).alias("orders_fetched")))
     pages = (order_feed.select("shop_domain", "page_seq").distinct()
              .groupBy("shop_domain").agg(F.count(F.lit(1)).alias("order_pages_fetched")))
-    sampled = _count_distinct_ids(feeds.scan_variants(variant_feed), "variants_sampled")
+    variants = feeds.scan_variants(variant_feed if variant_documents is None else variant_documents)
+    sampled = _count_distinct_ids(variants, "variants_sampled")
     last_landed = feed_state.current_copies(orders, order=feed_state.LAST_LANDED)
     sold = (last_landed.filter(in_window("created_at", as_of, days))
             .select("shop_domain", F.explode("line_items").alias("l"))

@@ -32,14 +32,31 @@ CATALOG_UPDATE_COLUMNS = ["sku", "title", "price", "compare_at_price", "inventor
 CATALOG_INSERT_COLUMNS = CATALOG_UPDATE_COLUMNS + ["product_id", "created_at_shop"]
 
 
+@dataclass
+class Changes:
+    """Rows to write into a keyed table, one per key, and the columns that known and new keys take from them."""
+
+    rows: DataFrame
+    keys: list[str]
+    update: list[str]
+    insert: list[str] | None = None
+
+    def onto(self, table: DataFrame) -> DataFrame:
+        return upsert(table, self.rows, self.keys, update=self.update, insert=self.insert)
+
+
 @dataclass
 class SyncResult:
-    """Next table, next sync state, per-shop report and quarantined documents of one sync."""
+    """Next table, next sync state, per-shop report, quarantined documents and changes of one sync.
+
+    A dry run has no changes.
+    """
 
     table: DataFrame
     state: DataFrame | None
     report: DataFrame
     quarantine: DataFrame | None = None
+    changes: Changes | None = None
 
 
 def cursors(sync_state: DataFrame, cursor: str) -> DataFrame:
@@ -109,10 +126,9 @@ def sync_orders(order_feed: DataFrame, order_details: DataFrame, sync_state: Dat
     target = order_details
     if dry:
         return SyncResult(target, sync_state, _report(offered, sync_state, sync_state, "orders_cursor"))
-    rows = order_detail_rows(latest_orders(batch), as_of)
-    table = upsert(target, rows, ORDER_KEY, update=ORDER_DETAIL_COLUMNS)
+    changes = Changes(order_detail_rows(latest_orders(batch), as_of), ORDER_KEY, ORDER_DETAIL_COLUMNS)
     state = advance_cursor(sync_state, batch, "orders_cursor", as_of)
-    return SyncResult(table, state, _report(offered, sync_state, state, "orders_cursor"))
+    return SyncResult(changes.onto(target), state, _report(offered, sync_state, state, "orders_cursor"), changes=changes)
 
 
 # ------------------------------------------------------------------ variants
@@ -159,9 +175,9 @@ def sync_variants(variant_feed: DataFrame, variants: DataFrame, sync_state: Data
     if dry:
         return SyncResult(target, sync_state, _report(batch, sync_state, sync_state, "variants_cursor"), quarantine)
     latest = pick_per_key(good, ["shop_domain", "id"], ["updated_at", "page_seq", "pos"])
-    table = upsert(target, variant_sync_rows(latest, as_of), VARIANT_KEY, update=VARIANT_SYNC_COLUMNS)
+    changes = Changes(variant_sync_rows(latest, as_of), VARIANT_KEY, VARIANT_SYNC_COLUMNS)
     state = advance_cursor(sync_state, good, "variants_cursor", as_of)
-    return SyncResult(table, state, _report(batch, sync_state, state, "variants_cursor"), quarantine)
+    return SyncResult(changes.onto(target), state, _report(batch, sync_state, state, "variants_cursor"), quarantine, changes)
 
 
 # ------------------------------------------------------------------ products and catalog
@@ -189,7 +205,8 @@ def sync_products(product_feed: DataFrame, products: DataFrame, dry: bool = Fals
     if dry:
         return SyncResult(target, None, report)
     last = pick_per_key(docs, PRODUCT_KEY, ["page_seq", "pos"], columns=["title", "updated_at_shop"])
-    return SyncResult(upsert(target, last, PRODUCT_KEY, update=["title", "updated_at_shop"]), None, report)
+    changes = Changes(last, PRODUCT_KEY, ["title", "updated_at_shop"])
+    return SyncResult(changes.onto(target), None, report, changes=changes)
 
 
 def catalog_rows(product_feed: DataFrame) -> DataFrame:
@@ -221,7 +238,7 @@ def catalog_rows(product_feed: DataFrame) -> DataFrame:
     return out
 
 
-def sync_variant_catalog(product_feed: DataFrame, variants: DataFrame, dry: bool = True) -> SyncResult:
+def sync_variant_catalog(product_feed: DataFrame, variants: DataFrame, dry: bool = False) -> SyncResult:
     """Full variant refresh from nested product documents.
 
     Existing keys take the catalog fields; product id and creation time are
@@ -238,8 +255,8 @@ def sync_variant_catalog(product_feed: DataFrame, variants: DataFrame, dry: bool
     good = rows.filter(F.col("reject_reason").isNull())
     last = pick_per_key(good, VARIANT_KEY, ["page_seq", "product_pos", "variant_pos"],
                         columns=CATALOG_INSERT_COLUMNS)
-    table = upsert(target, last, VARIANT_KEY, update=CATALOG_UPDATE_COLUMNS, insert=CATALOG_INSERT_COLUMNS)
-    return SyncResult(table, None, report, quarantine)
+    changes = Changes(last, VARIANT_KEY, CATALOG_UPDATE_COLUMNS, CATALOG_INSERT_COLUMNS)
+    return SyncResult(changes.onto(target), None, report, quarantine, changes)
 
 
 def sync_preview(order_feed: DataFrame, variant_feed: DataFrame, product_feed: DataFrame,

@@ -17,6 +17,12 @@ SHOPS = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+INSTALLS = T.StructType([
+    T.StructField("shop_domain", T.StringType()),
+    T.StructField("scope", T.StringType()),
+    T.StructField("installed_at", T.TimestampType()),
+])
+
 SYNC_STATE = T.StructType([
     T.StructField("shop_domain", T.StringType()),
     T.StructField("orders_cursor", T.TimestampType()),
@@ -107,6 +113,12 @@ REC_LOGS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# Up to which batch the stored tables hold each stream, named by its folder.
+STREAM_BATCHES = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("batch_id", T.IntegerType()),
+])
+
 PAGES = T.StructType([
     T.StructField("shop_domain", T.StringType()),
     T.StructField("page_seq", T.LongType()),
@@ -117,6 +129,7 @@ PAGES = T.StructType([
 # Stored table schemas by table name.
 TABLES = {
     "shops": SHOPS,
+    "installs": INSTALLS,
     "sync_state": SYNC_STATE,
     "shop_orders": SHOP_ORDERS,
     "order_items": ORDER_ITEMS,
@@ -125,25 +138,13 @@ TABLES = {
     "products": PRODUCTS,
     "variants": VARIANTS,
     "rec_logs": REC_LOGS,
+    "stream_batches": STREAM_BATCHES,
     "order_feed": PAGES,
     "product_feed": PAGES,
     "variant_feed": PAGES,
     "account_feed": PAGES,
 }
 
-# Keys of the stored tables.
-KEYS = {
-    "shops": ["shop_domain"],
-    "sync_state": ["shop_domain"],
-    "shop_orders": ["id"],
-    "order_items": ["order_id", "variant_id"],
-    "variant_snapshots": ["id"],
-    "order_details": ["shop_domain", "order_id"],
-    "products": ["shop_domain", "product_id"],
-    "variants": ["shop_domain", "variant_id"],
-    "rec_logs": ["shop_domain", "variant_id", "id"],
-}
-
 # Typed fields of landed documents: (output column, JSON field, Spark type).
 # "string" fields take any JSON scalar as its text; numeric fields also accept
 # quoted digits.
@@ -189,13 +190,6 @@ VARIANT_FIELDS = [
     ("updated_at", "updated_at", "instant"),
 ]
 
-CUSTOMER_FIELDS = [
-    ("id", "id", "bigint"),
-    ("created_at", "created_at", "instant"),
-    ("orders_count", "orders_count", "int"),
-    ("total_spent", "total_spent", "string"),
-]
-
 SHOP_FIELDS = [
     ("name", "name", "string"),
     ("email", "email", "string"),

@@ -29,8 +29,14 @@ LARGE_BODY = 16 << 20
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Pages with their body parsed once: ``doc`` is null for text that is not JSON or too large for one value."""
-    return pages.select(*PAGE_COLS, "body", F.try_parse_json("body").alias("doc"))
+    """Pages with their body parsed once: ``doc`` is null for text that is not JSON or too large for one value.
+
+    The parser stops after the first value and ignores what follows. So the body is parsed as the first of two
+    elements: text after its end breaks the list, or keeps the second element from being found in its place.
+    """
+    pair = pages.select(*PAGE_COLS, "body", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))).alias("_pair"))
+    alone = (F.try_variant_get("_pair", "$[1]", "int") == 0) & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    return pair.select(*PAGE_COLS, "body", F.when(alone, F.try_variant_get("_pair", "$[0]", "variant")).alias("doc"))
 
 
 def _maybe_large() -> Column:
@@ -75,7 +81,12 @@ def typed(doc: Column, fields) -> list[Column]:
 
 
 def documents(pages: DataFrame, name: str) -> DataFrame:
-    """One row per element of the ``name`` array of each page, with its position."""
+    """One row per element of the ``name`` array of each page, with its position.
+
+    A feed that was split into documents before (see ``TableStore.documents``) is taken as it is.
+    """
+    if "doc" in pages.columns:
+        return pages
     return (parsed(pages)
             .select(*PAGE_COLS, F.posexplode(member(name, "array<variant>")).alias("pos", "doc"))
             .withColumn("pos", F.col("pos").cast("int")))

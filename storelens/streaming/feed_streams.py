@@ -14,6 +14,10 @@ smallest for first-write-wins), so the result does not depend on how pages
 are split into micro-batches, on restarts, on replays, or on arrival order.
 Each batch writes only its own rows, so a batch costs what it reads rather
 than the size of the table.
+
+Stored tables record up to which batch of which stream they are merged
+(``stream_batches``), so a later run reads only the deltas since then. Across such
+runs, of two copies with equal times the one merged later counts.
 """
 
 from __future__ import annotations
@@ -26,9 +30,10 @@ from pyspark.sql import types as T
 
 from storelens import schemas
 from storelens.functions.values import instant_lit
-from storelens.operators.keyed import pick_per_key, upsert
+from storelens.operators.keyed import pick_per_key
 from storelens.plans import sync
 from storelens.sources import feeds
+from storelens.sources.store import TableStore
 from storelens.sources.tables import exists
 
 
@@ -58,11 +63,26 @@ def _write_delta(df: DataFrame, out_dir: str, name: str, batch_id: int) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _read_deltas(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
+def _read_deltas(spark: SparkSession, out_dir: str, name: str, schema, since: int = -1) -> DataFrame:
+    """The rows that batches after ``since`` wrote; the files of earlier ones are not opened."""
     path = os.path.join(out_dir, name)
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") > since)
+
+
+def merged_batch(store: TableStore, out_dir: str) -> int:
+    """The last batch of a stream that the stored tables hold; -1 if none."""
+    last = store.read("stream_batches").filter(F.col("stream") == out_dir).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
+
+
+def record_merged(store: TableStore, out_dir: str, name: str) -> None:
+    """Note that the stored tables now hold every batch that wrote a delta ``name``."""
+    last = _read_deltas(store.spark, out_dir, name, "batch_id int").agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        row = store.spark.createDataFrame([(out_dir, last)], schemas.STREAM_BATCHES)
+        store.write("stream_batches", store.read("stream_batches").filter(F.col("stream") != out_dir).union(row))
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -77,9 +97,11 @@ def _cursor_delta(applied: DataFrame) -> DataFrame:
     return applied.groupBy("shop_domain").agg(F.max("updated_at").alias("cursor"))
 
 
-def merged_cursors(spark: SparkSession, out_dir: str, sync_state: DataFrame, cursor: str, as_of) -> DataFrame:
+def merged_cursors(spark: SparkSession, out_dir: str, sync_state: DataFrame, cursor: str, as_of,
+                   since: int = -1) -> DataFrame:
     """The sync state after all committed batches: each cursor is the newest applied time, and never moves back."""
-    deltas = _read_deltas(spark, out_dir, f"{cursor}s", "shop_domain string, cursor timestamp, batch_id int")
+    deltas = _read_deltas(spark, out_dir, f"{cursor}s", "shop_domain string, cursor timestamp, batch_id int",
+                          since)
     applied = deltas.select("shop_domain", F.col("cursor").alias("updated_at"))
     return sync.advance_cursor(sync_state, sync.changes_since(applied, sync_state, cursor), cursor, as_of)
 
@@ -112,22 +134,28 @@ def stream_order_sync(spark: SparkSession, stream: DataFrame, out_dir: str, chec
     run_available(stream, handle, checkpoint)
 
 
-def order_details_after_stream(spark: SparkSession, out_dir: str, start: DataFrame, as_of) -> DataFrame:
-    """Order details after every committed batch: the start table plus the winning documents.
+def _not_older(best: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The winning documents, less those whose stored row is strictly later."""
+    later = stored.select(*keys, F.col("updated_at_shop").alias("_stored")).join(
+        best.select(*keys, "updated_at_shop"), keys).filter(F.col("_stored") > F.col("updated_at_shop")).select(*keys)
+    return best.join(later, keys, "left_anti")
+
+
+def order_changes(spark: SparkSession, out_dir: str, stored: DataFrame, as_of, since: int = -1) -> sync.Changes:
+    """What batches after ``since`` change in stored order details.
 
     A stored row wins only when its ``updated_at_shop`` is strictly later;
     between documents, the later ``updated_at``, then the later landed copy.
     """
-    deltas = _read_deltas(spark, out_dir, "order_details", ORDER_DELTA_SCHEMA).drop("batch_id")
+    deltas = _read_deltas(spark, out_dir, "order_details", ORDER_DELTA_SCHEMA, since).drop("batch_id")
     best = pick_per_key(deltas, sync.ORDER_KEY, ["updated_at_shop", "page_seq", "pos"])
-    stored = start
-    keep_stored = stored.join(best.select(*sync.ORDER_KEY, F.col("updated_at_shop").alias("_doc_time")),
-                              sync.ORDER_KEY, "left")
-    stored_wins = keep_stored.filter(F.col("_doc_time").isNull() | (F.col("updated_at_shop") > F.col("_doc_time")))
-    applied = best.join(stored_wins.select(*sync.ORDER_KEY), sync.ORDER_KEY, "left_anti") \
-        .withColumn("updated_at", instant_lit(as_of))
-    cols = [c for c in schemas.ORDER_DETAILS.fieldNames()]
-    return stored_wins.select(*cols).unionByName(applied.select(*cols))
+    rows = _not_older(best, stored, sync.ORDER_KEY).withColumn("updated_at", instant_lit(as_of))
+    return sync.Changes(rows.select(*schemas.ORDER_DETAILS.fieldNames()), sync.ORDER_KEY, sync.ORDER_DETAIL_COLUMNS)
+
+
+def order_details_after_stream(spark: SparkSession, out_dir: str, start: DataFrame, as_of) -> DataFrame:
+    """Order details after every committed batch: the start table plus the winning documents."""
+    return order_changes(spark, out_dir, start, as_of).onto(start)
 
 
 # ------------------------------------------------------------------ variants
@@ -162,18 +190,15 @@ def stream_variant_sync(spark: SparkSession, stream: DataFrame, out_dir: str, ch
     run_available(stream, handle, checkpoint)
 
 
-def variants_after_stream(spark: SparkSession, out_dir: str, start: DataFrame) -> DataFrame:
-    """The variants table after every committed batch."""
-    path = os.path.join(out_dir, "variants")
-    if not exists(spark, path):
-        return start
-    deltas = spark.read.parquet(path).drop("batch_id")
+def variant_changes(spark: SparkSession, out_dir: str, stored: DataFrame, since: int = -1) -> sync.Changes:
+    """What batches after ``since`` change in the stored variants; a strictly later stored row wins."""
+    types = {f.name: f.dataType for f in schemas.VARIANTS.fields} | {"page_seq": T.LongType(), "pos": T.IntegerType(),
+                                                                     "batch_id": T.IntegerType()}
+    schema = T.StructType([T.StructField(c, types[c]) for c in [*VARIANT_DELTA_COLUMNS, "batch_id"]])
+    deltas = _read_deltas(spark, out_dir, "variants", schema, since).drop("batch_id")
     best = pick_per_key(deltas, sync.VARIANT_KEY, ["updated_at_shop", "page_seq", "pos"])
-    stored = start
-    later = stored.join(best.select(*sync.VARIANT_KEY, F.col("updated_at_shop").alias("_doc_time")),
-                        sync.VARIANT_KEY, "inner").filter(F.col("updated_at_shop") > F.col("_doc_time"))
-    applied = best.join(later.select(*sync.VARIANT_KEY), sync.VARIANT_KEY, "left_anti").drop("page_seq", "pos")
-    return upsert(stored, applied, sync.VARIANT_KEY, update=sync.VARIANT_SYNC_COLUMNS)
+    rows = _not_older(best, stored, sync.VARIANT_KEY).drop("page_seq", "pos")
+    return sync.Changes(rows, sync.VARIANT_KEY, sync.VARIANT_SYNC_COLUMNS)
 
 
 # ------------------------------------------------------------------ stored orders and lines
@@ -206,27 +231,22 @@ def stream_order_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, ch
     run_available(stream, handle, checkpoint)
 
 
-def shops_after_stream(spark: SparkSession, out_dir: str, shops: DataFrame, as_of) -> DataFrame:
-    """Registered shops, with those that committed batches brought in."""
+def shops_after_stream(spark: SparkSession, out_dir: str, shops: DataFrame, as_of, since: int = -1) -> DataFrame:
+    """Registered shops, with those that batches after ``since`` brought in."""
     from storelens.operators.tables import register_shops
 
-    seen = _read_deltas(spark, out_dir, "shops_seen", "shop_domain string, batch_id int")
+    seen = _read_deltas(spark, out_dir, "shops_seen", "shop_domain string, batch_id int", since)
     return register_shops(shops, seen, seen, as_of)
 
 
-def ingest_after_stream(spark: SparkSession, out_dir: str, shop_orders: DataFrame,
-                        order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored orders and lines after every committed batch."""
-    orders_d = _read_deltas(spark, out_dir, "shop_orders", ORDER_FIRST_SCHEMA)
-    first = pick_per_key(orders_d, ["id"], ["page_seq", "pos"], newest=False,
+def ingested(spark: SparkSession, out_dir: str, shop_orders: DataFrame, since: int = -1) -> tuple[DataFrame, DataFrame]:
+    """Orders to add to the stored ones, and lines to write over the stored ones, from batches after ``since``."""
+    orders = _read_deltas(spark, out_dir, "shop_orders", ORDER_FIRST_SCHEMA, since)
+    first = pick_per_key(orders, ["id"], ["page_seq", "pos"], newest=False,
                          columns=["shop_domain", "created_at", "total_price"])
-    stored = shop_orders
-    orders = stored.unionByName(first.join(stored.select("id"), "id", "left_anti"))
-    lines_d = _read_deltas(spark, out_dir, "order_items", LINE_LAST_SCHEMA)
-    last = pick_per_key(lines_d, ["order_id", "variant_id"], ["page_seq", "pos", "line_pos"], columns=["quantity"])
-    items = upsert(order_items.select("order_id", "variant_id", "quantity"),
-                   last, ["order_id", "variant_id"], update=["quantity"])
-    return orders, items
+    lines = _read_deltas(spark, out_dir, "order_items", LINE_LAST_SCHEMA, since)
+    last = pick_per_key(lines, ["order_id", "variant_id"], ["page_seq", "pos", "line_pos"], columns=["quantity"])
+    return first.join(shop_orders.select("id"), "id", "left_anti"), last
 
 
 # ------------------------------------------------------------------ snapshot capture
@@ -276,10 +296,10 @@ def stream_snapshot_capture(spark: SparkSession, stream: DataFrame, out_dir: str
     run_available(stream, handle, checkpoint)
 
 
-def captured_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All snapshot rows appended by the stream; a replayed batch's rows appear once."""
+def captured_rows(spark: SparkSession, out_dir: str, since: int = -1) -> DataFrame:
+    """The snapshot rows of batches after ``since``. A replayed batch writes its folder again, so its rows are there once."""
     schema = T.StructType([*schemas.VARIANT_SNAPSHOTS.fields, T.StructField("batch_id", T.IntegerType())])
-    return _read_deltas(spark, out_dir, "variant_snapshots", schema).drop("batch_id").dropDuplicates(["id"])
+    return _read_deltas(spark, out_dir, "variant_snapshots", schema, since).drop("batch_id")
 
 
 def id_base_for(spark: SparkSession, out_dir: str, snapshots: DataFrame) -> int:

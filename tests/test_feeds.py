@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from storelens import schemas
 from storelens.operators.feed_state import current_feed_orders, order_lines, product_variants
 from storelens.plans.quarantine import feed_quarantine
-from storelens.sources.feeds import scan_orders, scan_products, shop_profiles
-from tests.helpers import pages
+from storelens.sources.feeds import page_health, scan_orders, scan_products, shop_profiles
+from tests.helpers import pages, ts
 
 SHOP = "a.example"
 
@@ -77,3 +78,11 @@ def test_a_page_too_large_for_one_value_keeps_its_documents(spark):
     feed = pages(spark, [(SHOP, 1, "")]).withColumn("body", body)
     assert [(r.pos, r.id) for r in scan_orders(feed).select("pos", "id").collect()] == [(i, 7) for i in range(14)]
     assert feed_quarantine(feed, feed.limit(0), feed.limit(0), feed.limit(0)).filter("pos IS NULL").count() == 0
+
+
+def test_text_after_the_document_makes_a_page_unreadable(spark):
+    good = '{"orders": [{"id": 1}]}'
+    bodies = [good, f" {good}\n", f"{good} trailing", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good}}}", "", None, "[1"]
+    feed = spark.createDataFrame([("a.example", i, ts(1), b) for i, b in enumerate(bodies)], schemas.PAGES)
+    assert sorted(r.page_seq for r in scan_orders(feed).collect()) == [0, 1]
+    assert page_health(feed).first().not_json == len(bodies) - 2

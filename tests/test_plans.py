@@ -3,6 +3,9 @@
 import pytest
 
 from storelens import jobs
+from storelens.plans.overview import first_sync_summary
+from storelens.plans.quarantine import feed_quarantine
+from storelens.sources.tables import load
 
 FORBIDDEN = ["CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin"]
 
@@ -15,12 +18,14 @@ def plan_text(df) -> str:
                                   "recommendations", "store_stats", "first_sync_summary", "feed_quarantine",
                                   "inventory_activity", "current_feed_orders"])
 def test_no_python_or_cartesian_nodes(spark, tiny, name):
-    df = getattr(jobs, name)(spark, tiny) if name != "feed_quarantine" else None
-    if df is None:
-        from storelens.plans.quarantine import feed_quarantine
-        from storelens.sources.tables import load
+    # These two jobs return what they stored, so their plans are built from the feeds here.
+    if name == "feed_quarantine":
         df = feed_quarantine(*[load(spark, tiny, n) for n in
                                ["order_feed", "product_feed", "variant_feed", "account_feed"]])
+    elif name == "first_sync_summary":
+        df = first_sync_summary(load(spark, tiny, "order_feed"), load(spark, tiny, "variant_feed"), jobs.DEFAULT_AS_OF)
+    else:
+        df = getattr(jobs, name)(spark, tiny)
     text = plan_text(df)
     for node in FORBIDDEN:
         assert node not in text, (name, node)

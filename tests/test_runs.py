@@ -8,6 +8,7 @@ from storelens import jobs, schemas
 from storelens.plans.dashboard import SlowMoverParams
 from storelens.plans.recommendations import recommendations
 from storelens.session import new_run_dir
+from storelens.streaming import feed_streams as streams
 from tests.helpers import pages
 from tests.test_sync import SHOP, order_doc
 
@@ -84,5 +85,34 @@ def test_catalog_merge_keeps_product_and_creation_of_known_variants(spark):
                                                       {**VARIANT, "id": 8, "product_id": 2}]}
     pages(spark, [(SHOP, 1, {"products": [product]})]).write.mode("append").parquet(
         os.path.join(base, "product_feed.parquet"))
-    rows = jobs.merge_variant_catalog(spark, base, after=first).collect()
+    rows = jobs.sync_variant_catalog(spark, base, after=first).collect()
     assert sorted((r.variant_id, r.product_id, str(r.price)) for r in rows) == [(7, 1, "12.00"), (8, 2, "10.00")]
+
+
+def test_stream_runs_merge_only_batches_since_the_last_one(spark):
+    base = landed(spark, [order_doc(1, "2026-06-05T00:00:00Z", "a")])
+    product = {"id": 1, "title": "Cup", "variants": [VARIANT, {**VARIANT, "id": 8, "price": "abc"}]}
+    feed = os.path.join(base, "product_feed.parquet")
+    pages(spark, [(SHOP, 1, {"products": [product]})]).write.mode("append").parquet(feed)
+    folder, first, second, third = (new_run_dir(spark, x) for x in ("captures", "first", "second", "third"))
+    assert jobs.stream_snapshot_capture(spark, base, folder, first).count() == 1
+    pages(spark, [(SHOP, 2, {"products": [product]})]).write.mode("append").parquet(feed)
+    assert jobs.stream_snapshot_capture(spark, base, folder, second, after=first).count() == 2
+    assert jobs.stream_snapshot_capture(spark, base, folder, third, after=second).count() == 2  # Nothing new landed.
+    for run, n in ((first, 1), (second, 2), (third, 2)):
+        stored = jobs.TableStore(spark, base, after=run).read("variant_snapshots")
+        assert stored.count() == stored.select("id").distinct().count() == n
+    store = jobs.TableStore(spark, base, after=second)
+    since = streams.merged_batch(store, folder)
+    assert since >= 1 and streams.captured_rows(spark, folder, since).count() == 0
+
+
+def test_variant_stream_keeps_later_stored_rows(spark):
+    base, folder, first, second = landed(spark, []), *(new_run_dir(spark, x) for x in ("variants", "first", "second"))
+    assert [str(r.price) for r in jobs.stream_variant_sync(spark, base, folder=folder, run=first).collect()] == ["10.00"]
+    older = {**VARIANT, "price": "1.00", "updated_at": "2026-05-01T00:00:00Z"}
+    fresh = {**VARIANT, "id": 9, "price": "2.00"}
+    pages(spark, [(SHOP, 2, {"variants": [older, fresh]})]).write.mode("append").parquet(
+        os.path.join(base, "variant_feed.parquet"))
+    rows = jobs.stream_variant_sync(spark, base, folder=folder, run=second, after=first).collect()
+    assert {r.variant_id: str(r.price) for r in rows} == {7: "10.00", 9: "2.00"}
