@@ -145,20 +145,23 @@ def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return load(spark, base, name)
 
 
-def scan_orders(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.scan_orders(_feed(spark, base, "order_feed"))
+# Scans parse the pages once and store the documents in the folder ``run``, with the numbers of bad pages per shop beside.
 
 
-def scan_products(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.scan_products(_feed(spark, base, "product_feed"))
+def scan_orders(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    return feeds.scan_orders(_store(spark, base, "scan-orders", run).documents("order_feed"))
 
 
-def scan_variants(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.scan_variants(_feed(spark, base, "variant_feed"))
+def scan_products(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    return feeds.scan_products(_store(spark, base, "scan-products", run).documents("product_feed"))
 
 
-def scan_customers(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.scan_customers(_feed(spark, base, "account_feed"))
+def scan_variants(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    return feeds.scan_variants(_store(spark, base, "scan-variants", run).documents("variant_feed"))
+
+
+def scan_customers(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    return feeds.scan_customers(_store(spark, base, "scan-customers", run).documents("account_feed"))
 
 
 def shop_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -505,7 +508,9 @@ def stream_snapshot_capture(spark: SparkSession, base: str, folder: str | None =
     out, checkpoint, since = _stream_dirs(spark, store, "stream-snapshot-capture", folder)
     id_base = streams.id_base_for(spark, out, store.read("variant_snapshots"))
     streams.stream_snapshot_capture(spark, streams.feed_stream(spark, base, "product_feed"), out, checkpoint, id_base)
-    store.append("variant_snapshots", streams.captured_rows(spark, out, since))
+    captured = store.append("variant_snapshots", streams.captured_rows(spark, out, since))
+    if store.has("current_snapshots"):
+        maintain.current_snapshots(store, captured)
     streams.record_merged(store, out, "variant_snapshots")
     store.commit()
     return streams.captured_rows(spark, out).select(

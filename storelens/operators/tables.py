@@ -142,46 +142,40 @@ def numbered_log_rows(logs: DataFrame, rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ audits and deletes
 
 
+def _broken(name: str, df: DataFrame, unique: tuple[str, list[str]], required: Sequence[str],
+            parent: tuple[str, DataFrame] | None = None) -> DataFrame:
+    """All checks of one table in one pass: rows are counted per key, and the counts summed up.
+
+    ``unique`` names the check and its key columns; ``parent`` is a column and the table of values (one
+    column of the same name) that it may refer to.
+    """
+    check, keys = unique
+    if parent:
+        column, values = parent
+        df = df.join(values.distinct().withColumn("_known", F.lit(True)), column, "left")
+    whole = F.lit(True)
+    for k in keys:
+        whole = whole & F.col(k).isNotNull()
+    missing = {f"{c}_not_null": F.count_if(F.col(c).isNull()) for c in required}
+    if parent:
+        missing[f"{column}_fk"] = F.count_if(F.col(column).isNotNull() & F.col("_known").isNull())
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in missing.items()])
+    sums = per_key.agg(F.sum(F.when(whole & (F.col("_n") > 1), F.col("_n"))).alias(check), *[F.sum(n).alias(n) for n in missing])
+    return (sums.select(F.explode(F.array(*[F.struct(F.lit(n).alias("constraint_name"), F.coalesce(n, F.lit(0)).alias("violations"))
+                                            for n in (check, *missing)])).alias("c"))
+            .select(F.lit(name).alias("table_name"), "c.*"))
+
+
 def constraint_violations(shops: DataFrame, shop_orders: DataFrame, order_items: DataFrame,
                           snapshots: DataFrame) -> DataFrame:
     """Rows breaking each declared unique, not-null and reference constraint (15 rows)."""
-    def unique(df, cols):
-        keyed = df
-        for c in cols:
-            keyed = keyed.filter(F.col(c).isNotNull())
-        counts = keyed.groupBy(*cols).count().filter(F.col("count") > 1)
-        return counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v"))
-
-    def not_null(df, col):
-        return df.agg(F.count(F.when(F.col(col).isNull(), 1)).alias("v"))
-
-    def fk(df, col, parent, parent_col):
-        p = parent.select(F.col(parent_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
-        return df.filter(F.col(col).isNotNull()).join(p, col, "left_anti").agg(F.count(F.lit(1)).alias("v"))
-
-    checks = [
-        ("shops", "shop_domain_unique", unique(shops, ["shop_domain"])),
-        ("shops", "shop_domain_not_null", not_null(shops, "shop_domain")),
-        ("shop_orders", "id_unique", unique(shop_orders, ["id"])),
-        ("shop_orders", "id_not_null", not_null(shop_orders, "id")),
-        ("shop_orders", "shop_domain_not_null", not_null(shop_orders, "shop_domain")),
-        ("shop_orders", "shop_domain_fk", fk(shop_orders, "shop_domain", shops, "shop_domain")),
-        ("order_items", "order_variant_unique", unique(order_items, ["order_id", "variant_id"])),
-        ("order_items", "variant_id_not_null", not_null(order_items, "variant_id")),
-        ("order_items", "quantity_not_null", not_null(order_items, "quantity")),
-        ("order_items", "order_id_fk", fk(order_items, "order_id", shop_orders, "id")),
-        ("variant_snapshots", "id_unique", unique(snapshots, ["id"])),
-        ("variant_snapshots", "shop_domain_not_null", not_null(snapshots, "shop_domain")),
-        ("variant_snapshots", "variant_id_not_null", not_null(snapshots, "variant_id")),
-        ("variant_snapshots", "product_id_not_null", not_null(snapshots, "product_id")),
-        ("variant_snapshots", "shop_domain_fk", fk(snapshots, "shop_domain", shops, "shop_domain")),
-    ]
-    out = None
-    for table, name, df in checks:
-        row = df.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                        F.col("v").cast("long").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    shop, order = shops.select("shop_domain"), shop_orders.select(F.col("id").alias("order_id"))
+    return (_broken("shops", shops, ("shop_domain_unique", ["shop_domain"]), ["shop_domain"])
+            .union(_broken("shop_orders", shop_orders, ("id_unique", ["id"]), ["id", "shop_domain"], ("shop_domain", shop)))
+            .union(_broken("order_items", order_items, ("order_variant_unique", LINE_KEY), ["variant_id", "quantity"],
+                           ("order_id", order)))
+            .union(_broken("variant_snapshots", snapshots, ("id_unique", ["id"]), ["shop_domain", "variant_id", "product_id"],
+                           ("shop_domain", shop))))
 
 
 def cascade_delete_shops(shops: DataFrame, shop_orders: DataFrame, order_items: DataFrame,

@@ -18,7 +18,7 @@ from storelens.functions.values import in_range, instant_lit
 from storelens.operators import feed_state, tables
 from storelens.operators.keyed import upsert
 from storelens.operators.maintenance import heal_order_items, heal_orders
-from storelens.operators.sales import sales_facts
+from storelens.operators.sales import VARIANT_KEY, latest_snapshots, sales_facts
 from storelens.plans import dashboard
 from storelens.plans import recommendations as recommend
 from storelens.plans import sync
@@ -43,7 +43,8 @@ def setup_tables(store: TableStore, configured_shop: str | None = None, as_of=No
     healed = heal_order_items(store.as_stored("order_items"), orders)
     if "shop_domain" not in healed.columns:
         healed = healed.withColumn("shop_domain", F.lit(None).cast("string"))
-    items = store.write("order_items", healed.select("order_id", "variant_id", "quantity", "shop_domain"))
+    store.write("order_items", healed.select("order_id", "variant_id", "quantity", "shop_domain"))
+    items = store.as_stored("order_items")
     for name in STORED_TABLES:
         if name not in ("shop_orders", "order_items") and not store.is_current(name):
             store.write(name, store.read(name))
@@ -78,6 +79,21 @@ def upsert_order_items(store: TableStore, as_of, days: int = 120) -> DataFrame:
                         update=["quantity"])
 
 
+def current_snapshots(store: TableStore, captured: DataFrame | None = None) -> DataFrame:
+    """The stored table of every variant's newest snapshot, brought up to date with newly captured rows.
+
+    Only the captured variants are compared and written. Without ``captured``, the table is drawn up from all snapshots.
+    """
+    if captured is None:
+        newest = latest_snapshots(store.read("variant_snapshots"))
+        store.write("current_snapshots", store.read("current_snapshots").limit(0))
+    else:
+        known = store.read("current_snapshots").join(captured.select(*VARIANT_KEY).distinct(), VARIANT_KEY, "left_semi")
+        newest = latest_snapshots(captured.unionByName(known))
+    return store.upsert("current_snapshots", newest, VARIANT_KEY,
+                        update=[c for c in newest.columns if c not in VARIANT_KEY])
+
+
 def append_snapshots(store: TableStore, as_of) -> DataFrame:
     """Append a capture of every current catalog variant; a replay replaces its own rows."""
     existing = store.read("variant_snapshots")
@@ -88,7 +104,11 @@ def append_snapshots(store: TableStore, as_of) -> DataFrame:
                                existing.filter(F.col("captured_at").isNull() | (F.col("captured_at") != stamp)))
     rows, bad = tables.snapshot_rows(store.documents("product_feed"), existing, as_of)
     store.write_side("quarantine_snapshots", bad)
-    return store.append("variant_snapshots", rows)
+    captured = store.append("variant_snapshots", rows)
+    if store.has("current_snapshots"):
+        # A replay took rows away, so what is newest may lie further back.
+        current_snapshots(store, None if replayed else captured)
+    return captured
 
 
 def ingest_counters(order_feed: DataFrame, product_feed: DataFrame, as_of, days: int) -> DataFrame:
@@ -155,6 +175,13 @@ def run_sync(store: TableStore, kind: str, as_of=None, dry: bool = False, commit
                            res.quarantine)
 
 
+def _forget_shops(store: TableStore, shops: Sequence[str]) -> None:
+    """Take removed shops out of the table of current snapshots too, where there is one."""
+    gone = F.coalesce(F.col("shop_domain").isin(list(shops)), F.lit(False))
+    if store.has("current_snapshots") and not (current := store.read("current_snapshots")).filter(gone).isEmpty():
+        store.write("current_snapshots", current.filter(~gone))
+
+
 def cascade_delete_shops(store: TableStore, domains: Sequence[str]) -> DataFrame:
     """Remove shops with their orders, those orders' lines and their snapshots.
 
@@ -172,6 +199,7 @@ def cascade_delete_shops(store: TableStore, domains: Sequence[str]) -> DataFrame
         b = before[n].count()
         a = store.write(n, after[n]).count() if matches else b
         rows.append((n, b, b - a, a))
+    _forget_shops(store, domains)
     store.commit()
     return store.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, "
                                              "rows_after bigint")
@@ -209,6 +237,7 @@ def erase_records(store: TableStore, shops: Sequence[str], orders: DataFrame) ->
         if gone:
             store.write(name, found.filter("NOT _gone").drop("_gone", "_asked"))
         rows.append((name, n, gone, n - gone))
+    _forget_shops(store, shops)
     store.commit()
     return store.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, "
                                              "rows_after bigint")
@@ -243,10 +272,11 @@ def nightly_refresh(store: TableStore, as_of, ingest_days: int = 120, window_day
         run_sync(store, kind, as_of, commit=False)
     facts = sales_facts(store.read("order_items"), store.read("shop_orders"))
     snaps = store.read("variant_snapshots")
+    latest = store.read("current_snapshots") if store.has("current_snapshots") else current_snapshots(store)
     metrics = store.write_side("dashboard_metrics", dashboard.dashboard_metrics(
         store.read("shops"), store.read("shop_orders"), facts, snaps, as_of, window_days))
-    store.write_side("top_sellers", dashboard.top_sellers(facts, snaps, as_of, window_days))
-    store.write_side("slow_movers", dashboard.slow_movers(snaps, facts, as_of))
+    store.write_side("top_sellers", dashboard.top_sellers(facts, latest, as_of, window_days))
+    store.write_side("slow_movers", dashboard.slow_movers(latest, facts, as_of))
     recs = store.write_side("recommendations", recommend.recommendations(
         *map(store.documents, ["variant_feed", "product_feed", "order_feed"]), as_of))
     write_log(store, recs, as_of)

@@ -125,7 +125,9 @@ def recommendation_summary(variant_feed: DataFrame, order_feed: DataFrame, recs:
 def recommendation_labels(recs: DataFrame) -> DataFrame:
     """Display texts: action name, heading with SKU, price line and signed percentage."""
     def dollars(c):
-        return F.concat(F.lit("$"), F.call_function("format_number", c, F.lit("0.00")))
+        # Of binary fractions only eighths can lie halfway between two cents; they are rounded up, not to even cents.
+        up = F.when(c * 8 == F.floor(c * 8), c + 0.001).otherwise(c)
+        return F.concat(F.lit("$"), F.call_function("format_number", up, F.lit("0.00")))
 
     action = F.regexp_replace(F.col("type"), "_", " ")
     has_sku = F.col("sku").isNotNull() & (F.col("sku") != "")

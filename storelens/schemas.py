@@ -134,6 +134,7 @@ TABLES = {
     "shop_orders": SHOP_ORDERS,
     "order_items": ORDER_ITEMS,
     "variant_snapshots": VARIANT_SNAPSHOTS,
+    "current_snapshots": VARIANT_SNAPSHOTS,  # The newest snapshot of every variant.
     "order_details": ORDER_DETAILS,
     "products": PRODUCTS,
     "variants": VARIANTS,

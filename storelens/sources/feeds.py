@@ -181,11 +181,19 @@ def variant_recordset(product_feed: DataFrame) -> DataFrame:
     )
 
 
-def page_health(pages: DataFrame) -> DataFrame:
-    """Per shop: landed pages, bodies that are not JSON, and bodies carrying an ``errors`` member."""
-    p = parsed(pages)
-    api_error = member("errors").isNotNull()
-    return p.groupBy("shop_domain").agg(
+def landed(pages: DataFrame, name: str) -> DataFrame:
+    """``documents``, and one row without a document for every page that holds none.
+
+    ``problem`` says why a page is bad: ``not_json``, or ``api_error`` for one with an ``errors`` member.
+    """
+    problem = F.when(not_json(), "not_json").when(member("errors").isNotNull(), "api_error")
+    return parsed(pages).select(*PAGE_COLS, problem.alias("problem"),
+                                F.posexplode_outer(member(name, "array<variant>")).alias("pos", "doc"))
+
+
+def page_health(found: DataFrame) -> DataFrame:
+    """Per shop, from ``landed``: pages, bodies that are not JSON, and bodies carrying an ``errors`` member."""
+    return found.filter("coalesce(pos, 0) = 0").groupBy("shop_domain").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(not_json(), 1)).alias("not_json"),
-        F.count(F.when(api_error, 1)).alias("api_error"))
+        F.count_if(F.col("problem") == "not_json").alias("not_json"),
+        F.count_if(F.col("problem") == "api_error").alias("api_error"))

@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from storelens import schemas
 from storelens.operators.keyed import upsert
 from storelens.session import new_run_dir
-from storelens.sources.feeds import documents
+from storelens.sources.feeds import landed, page_health
 from storelens.sources.tables import conform, empty_table, exists, load, read_table, table_path
 
 COMMITTED = ("table_name string, path string, appended array<string>, "
              "parts int, part_paths array<struct<part: int, path: string>>")
 
 # Feeds and the array of documents that their pages carry.
-DOCUMENTS = {"order_feed": "orders", "product_feed": "products", "variant_feed": "variants"}
+DOCUMENTS = {"order_feed": "orders", "product_feed": "products", "variant_feed": "variants", "account_feed": "customers"}
 
 
 class TableStore:
@@ -52,10 +52,13 @@ class TableStore:
         self.parts = parts
         self._parts: dict[str, tuple[int, dict[int, str]]] = {}
         self._documents: dict[str, DataFrame] = {}
+        self._shared: tuple[TableStore, datetime] | None = None
+        self.health: dict[str, DataFrame] = {}  # Pages and bad pages per shop, by feed.
         self._seq = 0
         if after:
             for r in spark.read.schema(COMMITTED).json(os.path.join(after, "_COMMITTED")).collect():  # a row per table
-                self._appended[r.table_name] = r.appended
+                if r.appended:
+                    self._appended[r.table_name] = r.appended
                 if r.path:
                     self._written[r.table_name] = r.path
                 if r.parts:
@@ -87,11 +90,16 @@ class TableStore:
             return empty_table(self.spark, name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
 
+    def has(self, name: str) -> bool:
+        return self._own(name) or self.has_base(name)
+
     def _own(self, name: str) -> bool:
         return name in self._written or name in self._appended or name in self._parts
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with all columns it was stored with, legacy ones included."""
+        if name in self._written and name not in self._appended:
+            return self.spark.read.parquet(self._written[name])
         if self._own(name) or not self.has_base(name):
             return self.read(name)
         return read_table(self.spark, self.base, name)
@@ -99,15 +107,28 @@ class TableStore:
     def is_current(self, name: str) -> bool:
         """Whether the table exists and was stored with just its declared columns."""
         declared = [(f.name, f.dataType) for f in schemas.TABLES[name].fields]
-        return (self._own(name) or self.has_base(name)) and \
+        return self.has(name) and \
             [(f.name, f.dataType) for f in self.as_stored(name).schema.fields] == declared
 
     def documents(self, feed: str) -> DataFrame:
-        """The documents of a landed feed, parsed once and stored for all steps of the run."""
+        """The documents of a landed feed, parsed once and stored for all steps of the run.
+
+        The same pass finds the pages without usable text; their numbers per shop are stored beside.
+        """
         if feed not in self._documents:
-            self._documents[feed] = self.write_side(f"{feed}_documents", documents(self.read(feed), DOCUMENTS[feed]))
+            if self._shared:
+                other, before = self._shared
+                self._documents[feed] = other.documents(feed).filter(F.col("landed_at") < F.lit(before))
+            else:
+                found = self.write_side(f"{feed}_documents", landed(self.read(feed), DOCUMENTS[feed]))
+                self.health[feed] = self.write_side(f"{feed}_health", page_health(found))
+                self._documents[feed] = found.filter("pos IS NOT NULL").drop("problem")
         return self._documents[feed]
 
+    def share_documents(self, other: TableStore, landed_before: datetime) -> None:
+        """Take the parsed documents of another run, as far as their pages landed before a time."""
+        self._shared = other, landed_before
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write the next state of a table to a new folder and read it back."""
         path = self._path(name)
@@ -127,7 +148,7 @@ class TableStore:
         types = {f.name: f.dataType for f in schemas.TABLES[name].fields}
         part = F.pmod(F.xxhash64(*[F.col(k).cast(types[k]) for k in keys]), F.lit(self.parts)).cast("int").alias("part")
         changes = self.write_side(f"{name}_changes", changes)
-        split = name in self._parts and self._parts[name][0] == self.parts
+        split = name in self._parts and self._parts[name][0] == self.parts and name not in self._appended
         known = self._parts[name][1] if split else {}
         touched = [r.part for r in changes.select(part).distinct().collect()]
         if split and not touched:
@@ -156,11 +177,6 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def share_documents(self, other: TableStore, landed_before: datetime) -> None:
-        """Take the parsed documents of another run, as far as their pages landed before a time."""
-        for feed in DOCUMENTS:
-            self._documents[feed] = other.documents(feed).filter(F.col("landed_at") < F.lit(landed_before))
-
     def _part_list(self, name: str) -> tuple[int | None, list[tuple[int, str]]]:
         parts, paths = self._parts.get(name, (None, {}))
         return parts, list(paths.items())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from storelens import schemas
 from storelens.operators.feed_state import current_feed_orders, order_lines, product_variants
 from storelens.plans.quarantine import feed_quarantine
-from storelens.sources.feeds import page_health, scan_orders, scan_products, shop_profiles
+from storelens.sources.feeds import landed, page_health, scan_orders, scan_products, shop_profiles
 from tests.helpers import pages, ts
 
 SHOP = "a.example"
@@ -85,4 +85,4 @@ def test_text_after_the_document_makes_a_page_unreadable(spark):
     bodies = [good, f" {good}\n", f"{good} trailing", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good}}}", "", None, "[1"]
     feed = spark.createDataFrame([("a.example", i, ts(1), b) for i, b in enumerate(bodies)], schemas.PAGES)
     assert sorted(r.page_seq for r in scan_orders(feed).collect()) == [0, 1]
-    assert page_health(feed).first().not_json == len(bodies) - 2
+    assert page_health(landed(feed, "orders")).first().not_json == len(bodies) - 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens import jobs, schemas
 from storelens.operators.keyed import upsert
+from storelens.operators.sales import latest_snapshots
 from storelens.plans import maintain
 from storelens.session import new_run_dir
 from storelens.sources.store import TableStore
@@ -62,6 +63,7 @@ def test_erasure_reaches_every_table_and_repeats_to_nothing(spark):
         "order_details": [(other, i, "", *[None] * 9) for i in (2, 3, 9)],
         "variant_snapshots": [(1, SHOP, 7, 1, None, 1, ts(1), None, None), (2, other, 7, 1, None, 1, ts(1), None, None)],
         "products": [(other, 1, "Cup", None)],
+        "current_snapshots": [(1, SHOP, 7, 1, None, 1, ts(1), None, None), (2, other, 7, 1, None, 1, ts(1), None, None)],
     }
     for name, data in rows.items():
         table(spark, name, data).write.mode("append").parquet(f"{base}/{name}.parquet")
@@ -72,6 +74,7 @@ def test_erasure_reaches_every_table_and_repeats_to_nothing(spark):
         "order_items": (5, 3, 2), "order_details": (3, 2, 1), "variant_snapshots": (2, 1, 1), "products": (1, 0, 1),
         "variants": (0, 0, 0), "rec_logs": (1, 1, 0)}
     left = TableStore(spark, base, after=run)
+    assert [r.shop_domain for r in left.read("current_snapshots").collect()] == [other]
     assert sorted(r.order_id for r in left.read("order_items").collect()) == [3, 9]
     assert left.read("order_items").columns == schemas.ORDER_ITEMS.fieldNames()
     again = jobs.erase_records(spark, base, shops=[SHOP], order_ids=[2, 9], after=run).collect()
@@ -112,3 +115,24 @@ def test_ingest_parses_each_feed_once(spark):
         assert "parse_json" not in plan
     assert sum("_documents" in name for name in os.listdir(store.run_dir)) == 2
     assert store.read("shop_orders").count() == 1
+
+
+def test_current_snapshots_follow_late_and_repeated_captures(spark):
+    store = TableStore(spark, landed(spark, []), parts=4)
+    row = lambda i, variant, captured: (i, SHOP, variant, 1, None, i, captured, None, None)
+    capture = lambda *rows: store.append("variant_snapshots", table(spark, "variant_snapshots", rows))
+
+    def check():
+        want = latest_snapshots(store.read("variant_snapshots")).collect()
+        assert sorted(store.read("current_snapshots").collect()) == sorted(want)
+
+    capture(row(1, 7, ts(9)), row(2, 8, ts(9)), row(3, 7, ts(5)))
+    maintain.current_snapshots(store)
+    check()
+    # A late capture, one of the same time with a larger id, a new variant and one without a time, which counts as newest.
+    for rows in ([row(4, 7, ts(8)), row(5, 8, ts(9))], [row(6, 9, ts(2))], [row(7, 8, None), row(8, 8, ts(1))]):
+        maintain.current_snapshots(store, capture(*rows))
+        check()
+    for day in (AS_OF, "2026-07-02T00:00:00Z", AS_OF):
+        maintain.append_snapshots(store, day)
+        check()
