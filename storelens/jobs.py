@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens import schemas
 from storelens.operators import feed_state, maintenance, sales, tables
-from storelens.plans import catch_up, dashboard, history, maintain, overview, quarantine, sync
+from storelens.plans import catch_up, dashboard, history, maintain, overview, quarantine, repair, sync
 from storelens.plans import recommendations as recommend
 from storelens.session import new_run_dir
 from storelens.sources import feeds
@@ -424,6 +424,12 @@ def log_recommendations(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     return maintain.log_recommendations(_store(spark, base, "log-recommendations", run, after), as_of)
 
 
+def repair_tables(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run: str | None = None,
+                  after: str | None = None) -> DataFrame:
+    """Rows added to and updated in the stored orders, variants and products by documents that syncs passed over."""
+    return repair.repair_tables(_store(spark, base, "repair-tables", run, after), as_of)
+
+
 def missed_runs(spark: SparkSession, base: str, run_times=MISSED_RUNS, folder: str | None = None,
                 after: str | None = None) -> DataFrame:
     """Order syncs and recommendation logs for missed run times, each going on from the run before.

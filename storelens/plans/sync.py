@@ -192,14 +192,18 @@ def json_text(doc, path: str):
             .otherwise(F.to_json(value)))
 
 
+def product_rows(product_feed: DataFrame) -> DataFrame:
+    """Landed products with an id in the stored shape, every copy kept."""
+    doc = F.col("doc")
+    return feeds.documents(product_feed, "products").select(
+        "shop_domain", "page_seq", "pos", feeds.field(doc, "id", "bigint").alias("product_id"),
+        json_text(doc, "title").alias("title"),
+        feeds.field(doc, "updated_at", "instant").alias("updated_at_shop")).filter(F.col("product_id").isNotNull())
+
+
 def sync_products(product_feed: DataFrame, products: DataFrame, dry: bool = False) -> SyncResult:
     """Full product refresh: upsert every landed product's title and update time; no deletes."""
-    d = feeds.documents(product_feed, "products")
-    doc = F.col("doc")
-    docs = d.select("shop_domain", "page_seq", "pos", feeds.field(doc, "id", "bigint").alias("product_id"),
-                    json_text(doc, "title").alias("title"),
-                    feeds.field(doc, "updated_at", "instant").alias("updated_at_shop")
-                    ).filter(F.col("product_id").isNotNull())
+    docs = product_rows(product_feed)
     report = docs.groupBy("shop_domain").agg(F.count(F.lit(1)).cast("long").alias("documents_offered"))
     target = products
     if dry:
