@@ -145,23 +145,26 @@ def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return load(spark, base, name)
 
 
-# Scans parse the pages once and store the documents in the folder ``run``, with the numbers of bad pages per shop beside.
+def _scanned(store: TableStore, feed: str) -> DataFrame:
+    """Parse the pages once, and store their documents and the numbers of bad pages per shop in the run's folder."""
+    store.write_health(feed)
+    return store.documents(feed)
 
 
 def scan_orders(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    return feeds.scan_orders(_store(spark, base, "scan-orders", run).documents("order_feed"))
+    return feeds.scan_orders(_scanned(_store(spark, base, "scan-orders", run), "order_feed"))
 
 
 def scan_products(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    return feeds.scan_products(_store(spark, base, "scan-products", run).documents("product_feed"))
+    return feeds.scan_products(_scanned(_store(spark, base, "scan-products", run), "product_feed"))
 
 
 def scan_variants(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    return feeds.scan_variants(_store(spark, base, "scan-variants", run).documents("variant_feed"))
+    return feeds.scan_variants(_scanned(_store(spark, base, "scan-variants", run), "variant_feed"))
 
 
 def scan_customers(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    return feeds.scan_customers(_store(spark, base, "scan-customers", run).documents("account_feed"))
+    return feeds.scan_customers(_scanned(_store(spark, base, "scan-customers", run), "account_feed"))
 
 
 def shop_profiles(spark: SparkSession, base: str) -> DataFrame:

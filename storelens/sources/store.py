@@ -53,7 +53,7 @@ class TableStore:
         self._parts: dict[str, tuple[int, dict[int, str]]] = {}
         self._documents: dict[str, DataFrame] = {}
         self._shared: tuple[TableStore, datetime] | None = None
-        self.health: dict[str, DataFrame] = {}  # Pages and bad pages per shop, by feed.
+        self._landed: dict[str, DataFrame] = {}
         self._seq = 0
         if after:
             for r in spark.read.schema(COMMITTED).json(os.path.join(after, "_COMMITTED")).collect():  # a row per table
@@ -111,20 +111,21 @@ class TableStore:
             [(f.name, f.dataType) for f in self.as_stored(name).schema.fields] == declared
 
     def documents(self, feed: str) -> DataFrame:
-        """The documents of a landed feed, parsed once and stored for all steps of the run.
-
-        The same pass finds the pages without usable text; their numbers per shop are stored beside.
-        """
+        """The documents of a landed feed, parsed once and stored for all steps of the run."""
         if feed not in self._documents:
             if self._shared:
                 other, before = self._shared
                 self._documents[feed] = other.documents(feed).filter(F.col("landed_at") < F.lit(before))
             else:
-                found = self.write_side(f"{feed}_documents", landed(self.read(feed), DOCUMENTS[feed]))
-                self.health[feed] = self.write_side(f"{feed}_health", page_health(found))
-                self._documents[feed] = found.filter("pos IS NOT NULL").drop("problem")
+                self._landed[feed] = self.write_side(f"{feed}_documents", landed(self.read(feed), DOCUMENTS[feed]))
+                self._documents[feed] = self._landed[feed].filter("pos IS NOT NULL").drop("problem")
         return self._documents[feed]
 
+    def write_health(self, feed: str) -> DataFrame:
+        """Store the numbers of pages and bad pages per shop, which parsing the feed has found."""
+        self.documents(feed)
+        return self.write_side(f"{feed}_health", page_health(self._landed[feed]))
+
     def share_documents(self, other: TableStore, landed_before: datetime) -> None:
         """Take the parsed documents of another run, as far as their pages landed before a time."""
         self._shared = other, landed_before

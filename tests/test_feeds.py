@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from storelens import schemas
+from storelens import jobs, schemas
 from storelens.operators.feed_state import current_feed_orders, order_lines, product_variants
 from storelens.plans.quarantine import feed_quarantine
+from storelens.session import new_run_dir
 from storelens.sources.feeds import landed, page_health, scan_orders, scan_products, shop_profiles
 from tests.helpers import pages, ts
 
@@ -86,3 +87,12 @@ def test_text_after_the_document_makes_a_page_unreadable(spark):
     feed = spark.createDataFrame([("a.example", i, ts(1), b) for i, b in enumerate(bodies)], schemas.PAGES)
     assert sorted(r.page_seq for r in scan_orders(feed).collect()) == [0, 1]
     assert page_health(landed(feed, "orders")).first().not_json == len(bodies) - 2
+
+
+def test_scans_store_the_number_of_bad_pages(spark):
+    base, run = new_run_dir(spark, "base"), new_run_dir(spark, "scan")
+    bodies = ['{"orders": [{"id": 1}, {"id": 2}]}', '{"orders": []}', '{"orders"', '{"errors": "busy"}']
+    spark.createDataFrame([(SHOP, i, ts(1), b) for i, b in enumerate(bodies)], schemas.PAGES).write.parquet(f"{base}/order_feed")
+    assert jobs.scan_orders(spark, base, run).count() == 2
+    health = spark.read.parquet(f"{run}/002-order_feed_health").first()
+    assert (health.pages, health.not_json, health.api_error) == (4, 1, 1)
