@@ -3,7 +3,8 @@
 Events are dealt by conversation and sorted by sequence, so each task folds them
 one after the other: a ``message`` event opens a turn, ``delta`` adds text to it,
 ``edit`` replaces its text, ``regenerate`` clears it for the deltas that follow.
-Only the open turn is held in memory, however long a conversation is.
+Events may name an earlier turn; they are sorted to it before folding. Only one
+turn is held in memory, however long a conversation is.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.common import partitions
@@ -51,7 +52,7 @@ def parse(formatted: str) -> tuple[str, str]:
 
 def fold(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fold sorted events into rendered turns, one row each, in order."""
-    conv, turn, role, parts = None, 0, None, []
+    conv, turn, role, parts, place = None, 0, None, [], None
     for batch in batches:
         out = []
 
@@ -59,12 +60,12 @@ def fold(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if role is not None:
                 out.append((conv, turn, *render(role, "".join(parts))))
 
-        for c, kind, r, text in zip(*(batch[k].tolist() for k in ("conv_id", "kind", "role", "text"))):
+        for c, at, kind, r, text in zip(*(batch[k].tolist() for k in ("conv_id", "place", "kind", "role", "text"))):
             c = None if pd.isna(c) else int(c)
-            if kind == "message" or role is None or c != conv:
+            if kind == "message" or role is None or c != conv or at != place:
                 close()
                 turn = turn + 1 if role is not None and c == conv else 0
-                conv, role, parts = c, r, [text]
+                conv, role, parts, place = c, r, [text], at
             elif kind == "delta":
                 parts.append(text)
             else:  # an edit brings the whole new text, a regeneration starts from what it brings
@@ -76,14 +77,17 @@ def fold(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
     fields = [f.strip().split() for f in schema.split(",")]
-    df = pd.DataFrame(rows, columns=[name for name, _ in fields])
+    df = pd.DataFrame(rows, columns=[name for name, _ in fields], dtype=object)  # floats would round large ids
     return df.astype({name: "Int64" if kind == "bigint" else object for name, kind in fields})
 
 
 def format_conversations(events: DataFrame) -> DataFrame:
     """Rendered turns of every conversation, conversation by conversation and in order.
 
-    Events have conv_id, seq, kind, role and text; other columns are ignored.
+    Events have conv_id, seq, kind, role and text, and may have ``turn``: the turn
+    (from 0) that a delta, an edit or a regeneration is for, by default the one open
+    at that point. Those for a turn that never came make one of their own. Other
+    columns are ignored.
     ``mask_start`` to ``mask_end`` is the assistant's text inside ``formatted``
     (empty for other roles). A null text or role is empty, a null conv_id is a
     conversation of its own, a null or unknown kind is a ``message``. Events with
@@ -91,13 +95,19 @@ def format_conversations(events: DataFrame) -> DataFrame:
     rows count. An empty table gives no rows.
     """
     known = F.col("kind").isin("delta", "edit", "regenerate")
+    named = F.col("turn").cast("long") if "turn" in events.columns else F.lit(None).cast("long")
     rows = events.select(
-        F.col("conv_id").cast("long").alias("conv_id"), "seq",
+        F.col("conv_id").cast("long").alias("conv_id"), "seq", F.when(known, named).alias("named"),
         F.when(known, F.col("kind")).otherwise("message").alias("kind"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = [F.col("conv_id"), F.col("seq"), F.col("kind") != "message", "kind", "role", "text"]
-    return (rows.repartition(partitions(events.sparkSession), "conv_id").sortWithinPartitions(*order)
-            .select("conv_id", "kind", "role", "text").mapInPandas(fold, SEGMENTS))
+    place = F.lit(0).cast("long")
+    dealt = rows.repartition(partitions(events.sparkSession), "conv_id")
+    if "turn" in events.columns:
+        so_far = Window.partitionBy("conv_id").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, 0)
+        place = F.coalesce("named", F.count(F.when(F.col("kind") == "message", 1)).over(so_far) - 1)
+    return (dealt.withColumn("place", place).sortWithinPartitions("conv_id", "place", *order[1:])
+            .select(F.col("conv_id").cast("string"), "place", "kind", "role", "text").mapInPandas(fold, SEGMENTS))
 
 
 def read_back(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,4 +141,5 @@ def _digest(conv, state) -> tuple:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations given by turn (conv_id, turn, role, text) and digest what the output says."""
     events = turns.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text")
-    return format_conversations(events).mapInPandas(read_back, DIGESTS)
+    formatted = format_conversations(events).withColumn("conv_id", F.col("conv_id").cast("string"))
+    return formatted.mapInPandas(read_back, DIGESTS)

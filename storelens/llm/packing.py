@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,25 +40,32 @@ class Encoder:
     """Texts to token ids as little-endian 32-bit integers, remembering a bounded number of words.
 
     A space between two other characters always starts a new unit, so units can
-    be encoded once and looked up after that.
+    be encoded once and looked up after that. Strings that the vocabulary file lists
+    as added tokens get their own id wherever they stand in a text.
     """
 
     cut = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, vocabulary: dict[str, int], remember: int = 400_000):
+    def __init__(self, vocabulary: dict[str, int], added: dict[str, int], remember: int = 400_000):
         import tiktoken
 
         to_byte = byte_characters()
         ranks = {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items()
-                 if all(c in to_byte for c in token) and not re.fullmatch(r"<\|.*\|>", token)}
+                 if all(c in to_byte for c in token) and token not in added}
         self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._known: dict[str, bytes] = {}
         self._room = remember
+        self._added = {token: np.array([i], "<u4").tobytes() for token, i in added.items()}
+        longest_first = sorted(added, key=len, reverse=True)
+        self._split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        return b"".join([self._added[part] if i % 2 else self._plain(part) for i, part in enumerate(self._split(text))])
+
+    def _plain(self, text: str) -> bytes:
         first, *units = self.cut.split(text)
         known = self._known
         try:
@@ -82,7 +90,8 @@ def _encoder(vocabulary: bytes) -> Encoder:
     """One encoder per Python worker and vocabulary."""
     key = zlib.crc32(vocabulary)
     if key not in _encoders:
-        _encoders[key] = Encoder(json.loads(vocabulary)["model"]["vocab"])
+        file = json.loads(vocabulary)
+        _encoders[key] = Encoder(file["model"]["vocab"], {t["content"]: t["id"] for t in file.get("added_tokens") or ()})
     return _encoders[key]
 
 
@@ -101,19 +110,20 @@ def encode_pieces(docs: DataFrame, tokenizer: str, window: int, part: int, end_i
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file; does not grow with the data
     end = np.array([end_id], "<u4").tobytes()
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary.value)
         for batch in batches:
             out = []
-            for doc, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
-                ids = memoryview(encode(text) + end)
+            for row, text in enumerate(batch.column(1)):
+                ids = memoryview(encode(text.as_py()) + end)
                 n = len(ids) // 4
-                out += [(doc, a, size, zlib.crc32(ids[4 * a:4 * (a + size)]), n) for a, size in cuts(n, window, part)]
-            df = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-            yield df.astype({"doc_id": "Int64"})
+                out += [(row, a, size, zlib.crc32(ids[4 * a:4 * (a + size)]), n) for a, size in cuts(n, window, part)]
+            row, *rest = (pa.array(x, pa.int64()) for x in (zip(*out) if out else [()] * 5))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), *rest],
+                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(run, PIECES)
+    return rows.mapInArrow(run, PIECES)
 
 
 def spread(sizes: np.ndarray, k: int) -> np.ndarray:
@@ -170,20 +180,20 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, part: int = 512, g
                     .withColumn("row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(pieces.count() / group))
 
-    def run(df: pd.DataFrame) -> pd.DataFrame:
-        df = df.sort_values("row", ignore_index=True)
-        sizes = df["length"].to_numpy()
-        place, rest = np.empty(len(df), np.int64), sizes < window
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row")
+        sizes = rows["length"].to_numpy()
+        place, rest = np.empty(len(sizes), np.int64), sizes < window
         used = 0
         if rest.any():
             place[rest], used = fill_windows(sizes[rest], window)
         place[~rest] = used + np.arange((~rest).sum())
-        df["sequence_id"] = df.pop("group") * 2**32 + place
-        df["offset"] = df.groupby("sequence_id")["length"].cumsum() - df["length"]
-        return df.drop(columns="row")
+        offset = pd.Series(sizes).groupby(place).cumsum().to_numpy() - sizes
+        return (rows.drop_columns(["row", "group"]).append_column("sequence_id", pa.array(key[0].as_py() * 2**32 + place))
+                .append_column("offset", pa.array(offset)))
 
     return (pieces.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
-            .groupBy("group").applyInPandas(run, PIECES + ", sequence_id bigint, offset bigint"))
+            .groupBy("group").applyInArrow(run, PIECES + ", sequence_id bigint, offset bigint"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
