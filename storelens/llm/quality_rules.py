@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import read, stored, words
+from storelens.llm.common import read, stored, unused, words
 
 # Counts per document, and the statistics that rules may test; of equally good thresholds the first listed one wins.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -58,6 +58,10 @@ class Training:
     precision: float = 0.9
 
 
+# Columns that the counts pass through.
+STEPS = ("_words", "_lines", "_n_lines", "_shouts", "_capitals", "_digits", "_distinct", "_windows", "_again")
+
+
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the word, symbol, line and repetition counts, and the statistics, of each whole text.
 
@@ -66,7 +70,9 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     zero counts and statistics. Columns of the input that bear one of these
     names are replaced. All work stays in the row, whatever its length.
     """
-    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    aside = {c: unused(f"_input{c}", docs) for c in docs.columns if c.lower() in STEPS}
+    docs = docs.withColumnsRenamed(aside)
+    body = F.coalesce(F.col(f"`{aside.get(text, text)}`"), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     kept = lambda pattern: F.length(F.regexp_replace(body, pattern, "")).cast("long")
     df = docs.withColumns({
@@ -97,7 +103,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "distinct_share": share(F.col("_distinct"), F.col("n_words")),
         "dup_lines_share": share(F.col("n_dup_lines"), F.col("_n_lines")),
         "repeat_share": share(F.col("n_repeat_words"), F.col("n_words")),
-    }).drop("_words", "_lines", "_n_lines", "_shouts", "_capitals", "_digits", "_distinct", "_windows", "_again")
+    }).drop(*STEPS).withColumnsRenamed({held: c for c, held in aside.items()})
 
 
 def labelled_statistics(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:

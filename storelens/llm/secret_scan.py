@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import read, stored
+from storelens.llm.common import read, stored, unused
 
 # Kind, pattern, group that holds the value, and its least length.
 NAMED = (
@@ -19,10 +19,11 @@ NAMED = (
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]{32,}", 0, 32),
 )
-# Long runs that mix digits with both cases: secrets only if few owners have them.
-OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
-                    r"[A-Za-z0-9+/_-]{24,}", 0, 24)
+# Long runs that mix digits with both cases or with capitals alone: secrets only if few owners have them.
+OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])"
+                    r"(?:(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,}|[A-Z0-9]{24,}(?![A-Za-z0-9+/_-]))", 0, 24)
 KINDS = tuple(k for k, *_ in NAMED) + (OPAQUE[0],)
+BLOCK = 128  # matches put in place together
 SPAN = "array<struct<start:int,kind:int,end:int,value:bigint,size:int>>"
 
 
@@ -30,7 +31,9 @@ def _spans(text: Column, number: int, pattern: str, group: int, least: int) -> C
     """Matches of one pattern, left to right: start, kind number, end (code points), value hash and value length.
 
     The pieces between matches give the positions, so the text is searched in
-    place and only texts with a match are taken apart.
+    place and only texts with a match are taken apart. Matches are placed within
+    their block first, then blocks within the text, since growing one long list
+    match by match would copy it each time.
     """
     pieces, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
@@ -46,7 +49,20 @@ def _spans(text: Column, number: int, pattern: str, group: int, least: int) -> C
         return F.struct(end.alias("at"), F.when(F.length(s["value"]) >= least, F.concat(acc["out"], F.array(span)))
                         .otherwise(acc["out"]).alias("out"))
 
-    found = F.aggregate(steps, start, step, lambda acc: acc["out"])
+    def move(span, by):
+        return F.struct((span["start"] + by).alias("start"), span["kind"].alias("kind"), (span["end"] + by).alias("end"),
+                        span["value"].alias("value"), span["size"].alias("size"))
+
+    # The list of one binds the steps to a name, so that they are worked out once and not for every block.
+    blocks = F.transform(F.array(steps), lambda s: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(s) - 1) / BLOCK).cast("int")),
+        lambda i: F.aggregate(F.slice(s, i * BLOCK + 1, F.lit(BLOCK)), start, step)))[0]
+    placed = F.aggregate(
+        blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out")),
+        lambda acc, b: F.struct((acc["at"] + b["at"]).alias("at"), F.concat(
+            acc["out"], F.array(F.transform(b["out"], lambda span: move(span, acc["at"])))).alias("out")),
+        lambda acc: acc["out"])
+    found = F.flatten(placed)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
 
@@ -115,9 +131,9 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     for _, pattern, *_ in (*NAMED, OPAQUE):
         some = some | F.coalesce(F.col("text").rlike(pattern), F.lit(False))
     suspects = docs.filter(some)
-    key = F.struct(F.col("doc_id"), F.xxhash64("text"))
-    found = (scan_secrets(suspects.select(key.alias("_key"), "text", "source"), ids="_key")
-             .select("_key", F.array_except("spans", "copied").alias("_spans")).dropDuplicates(["_key"]))
+    key, row, spans = F.struct(F.col("doc_id"), F.xxhash64("text")), unused("_key", docs), unused("_spans", docs)
+    found = (scan_secrets(suspects.select(key.alias("key"), "text", "source"), ids="key")
+             .select(F.col("key").alias(row), F.array_except("spans", "copied").alias(spans)).dropDuplicates([row]))
     begin = F.struct(F.lit(1).alias("at"), F.lit("").alias("out"))
 
     def cut(acc, s):
@@ -126,8 +142,8 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(acc["at"], s["end"] + 1).alias("at"),
                         F.when(fresh, F.concat(acc["out"], kept, F.lit(mark))).otherwise(acc["out"]).alias("out"))
 
-    clean = F.aggregate("_spans", begin, cut, lambda acc: F.concat(acc["out"], F.substr("text", acc["at"])))
-    hidden = (suspects.withColumn("_key", key).join(found, "_key", "left")
+    clean = F.aggregate(spans, begin, cut, lambda acc: F.concat(acc["out"], F.substr("text", acc["at"])))
+    hidden = (suspects.withColumn(row, key).join(found, row, "left")
               .withColumn("text", F.coalesce(clean, F.col("text"))).select(docs.columns))
     return docs.filter(~some).unionByName(hidden)
 
