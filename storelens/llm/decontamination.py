@@ -5,11 +5,14 @@ m - q + 1 - q*e of its q-grams with the text, all on neighbouring diagonals (tex
 position minus item position). Shared q-grams are counted in overlapping bands of
 diagonals; bands that reach this bound are aligned, and matches within the edit
 budget are reported. Letters are compared without case (A-Z), and all ASCII
-punctuation and white space alike, byte by byte of UTF-8.
+punctuation and white space alike, byte by byte of UTF-8. Items too short for
+this bound are found word for word.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -76,8 +79,16 @@ class Items:
     ids: list[int]
     texts: list[bytes]
     share: float
+    least: int  # bytes from which on an item may hold edits
 
     def __post_init__(self):
+        # Short items by first word, then by number of words: ids of each word sequence.
+        self.short = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+        for i, said in zip(self.ids, map(bytes.split, self.texts)):
+            if said and len(b" ".join(said)) < self.least:
+                self.short[said[0]][len(said)][tuple(said)].append(i)
+        long = [(i, t) for i, t in zip(self.ids, self.texts) if len(b" ".join(t.split())) >= self.least]
+        self.ids, self.texts = [i for i, _ in long], [t for _, t in long]
         each = [grams(np.frombuffer(t, np.uint8)) for t in self.texts]
         codes = np.concatenate([*each, np.empty(0, "<u8")])
         item = np.repeat(np.arange(len(each)), [len(g) for g in each])
@@ -91,7 +102,7 @@ class Items:
         sizes = np.array([len(t) for t in self.texts], np.int64)
         self.budget = (sizes * self.share).astype(np.int64)
         self.width = np.maximum(self.budget, 4)
-        self.least = np.maximum(sizes - Q + 1 - Q * self.budget, 1)
+        self.shared = np.maximum(sizes - Q + 1 - Q * self.budget, 1)
 
     def regions(self, text: np.ndarray) -> list[tuple[int, int]]:
         """(item, first diagonal) of the bands with enough shared q-grams."""
@@ -110,7 +121,7 @@ class Items:
             band = (diagonal + shift * self.width[item]) // (2 * self.width[item])
             keys, counts = np.unique(band * len(self.texts) + item, return_counts=True)
             i = keys % len(self.texts)
-            enough = counts >= self.least[i]
+            enough = counts >= self.shared[i]
             i, band = i[enough], keys[enough] // len(self.texts)
             found += zip(i.tolist(), ((2 * band - shift) * self.width[i] - 2**20).tolist())
         return found
@@ -129,7 +140,20 @@ class Items:
                 edits, start, end = match
                 key = (doc, self.ids[i], (low - begin + start) // len(item))
                 out[key] = min(out.get(key, (edits + 1,)), (edits, low - begin + start, low - begin + end))
-        return sorted((d, i, a, b, e) for (d, i, _), (e, a, b) in out.items())
+        found = [(d, i, a, b, e) for (d, i, _), (e, a, b) in out.items()]
+        if self.short:
+            for doc, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
+                found += [(doc, *match, 0) for match in self.word_for_word(text[a:b].tobytes())]
+        return sorted(found)
+
+    def word_for_word(self, text: bytes) -> list[tuple[int, int, int]]:
+        """(item, start, end) of the short items in a text; those of one or two words only where they are all of it."""
+        said = text.split()
+        found = [(at, n, i) for at, word in enumerate(said) if word in self.short
+                 for n, items in self.short[word].items() if n > 2 or n == len(said)
+                 for i in items.get(tuple(said[at:at + n]), ())]
+        spans = [m.span() for m in re.finditer(rb"\S+", text)] if found else []
+        return [(i, spans[at][0], spans[at + n - 1][1]) for at, n, i in found]
 
 
 def matches(items: Items, texts: pa.ChunkedArray | pa.Array, slice_bytes: int = 4_000_000) -> Iterator[tuple]:
@@ -156,13 +180,13 @@ def item_blocks(benchmark: DataFrame, share: float, least: int, block: int) -> I
     rows = benchmark.filter("text IS NOT NULL").select("item_id", "text").distinct()
     for r in rows.toLocalIterator():
         text = FOLD[np.frombuffer(r.text.encode(), np.uint8)].tobytes().strip()
-        if len(text) >= least:
+        if text:
             ids, texts, size = [*ids, r.item_id], [*texts, text], size + len(text)
         if size >= block:
-            yield Items(ids, texts, share)
+            yield Items(ids, texts, share, least)
             ids, texts, size = [], [], 0
     if ids:
-        yield Items(ids, texts, share)
+        yield Items(ids, texts, share, least)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.08, least: int = 30,
@@ -170,7 +194,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.08, least
     """One row per benchmark item found in a document: doc_id, item_id, start, end (code points) and edits.
 
     Up to ``share`` of an item's bytes may be edited. Items under ``least``
-    bytes tell nothing and are skipped. Null and empty texts hold no items;
+    bytes are found word for word, and those of one or two words only where they
+    are the whole text, since such words alone are no leak. Null and empty texts hold no items;
     repeated rows each report theirs; other columns are ignored. Every block of
     the benchmark is held against all documents.
     """

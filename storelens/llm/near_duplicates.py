@@ -5,9 +5,10 @@ them. Inverted lists of the retained values generate candidates, and only those
 values of a sketch are listed that a near-duplicate cannot all lack: taken from the
 rarest on, one more than the values it may miss. Passages that many documents share thus
 propose no pairs. Documents of a list are first linked with its most typical
-member, judged by sketches, then by full sets; among documents still apart,
-every pair of a list is bounded by the rarer values that it cannot share, and
-checked. Every link is confirmed on the full sets.
+member; among documents still apart, every pair of a list is bounded by the
+rarer values that it cannot share. The sketch of a pair's union, drawn from both
+sketches, estimates its similarity and drops clearly different texts; every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.common import ascii_lower, read, stored, words
+from storelens.llm.common import ascii_lower, read, stored, unused, words
 from storelens.llm.sequences import Hashes, mixed, slices
 
 
@@ -38,8 +39,8 @@ def _shingles(names: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarra
     return values[new], np.bincount(text[new], minlength=len(ends))
 
 
-def _lists(values: np.ndarray, counts: np.ndarray, kind) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, kind))
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
 
 
 def _sketches(size: int, k: int):
@@ -51,22 +52,22 @@ def _sketches(size: int, k: int):
                 total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(values))])
                 short = np.minimum(n, k)
                 keep = np.arange(len(values)) - np.repeat(first, n) < k
+                signed = (values[keep] ^ np.uint64(1 << 63)).view(np.int64)  # in the order of the unsigned values
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()),
                      pa.array((total[first + n] - total[first]).view(np.int64)),
-                     _lists(values[keep].view(np.int64), short, pa.int64())], ["doc", "n", "set", "sketch"])
+                     _lists(signed, short)], ["doc", "n", "set", "sketch"])
     return run
 
 
 def _sets(size: int):
-    """Full shingle sets, each value shortened to 32 bits: plenty to tell the values of two sets apart."""
+    """Full shingle sets."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, names, ends in slices(batch, 1):
                 values, n = _shingles(names, ends, size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), _lists((values >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                                                             n, pa.int32())], ["doc", "values"])
+                    [batch.column(0).slice(a, b - a), _lists(values.view(np.int64), n)], ["doc", "values"])
     return run
 
 
@@ -127,16 +128,27 @@ def link_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k: int =
         _sketches(size, k), "doc bigint, n bigint, set bigint, sketch array<bigint>"), "sketches")
     usable = rows.filter("n > 0 AND doc IS NOT NULL")
     classes = usable.groupBy("set", "n").agg(F.min("doc").alias("first"))
-    one_each = usable.groupBy("set", "n").agg(F.min(F.struct("doc", "sketch")).alias("r")).select("r.*", "n")
+    one_each = stored(usable.groupBy("set", "n").agg(F.min(F.struct("doc", "sketch")).alias("r")).select("r.*", "n"),
+                      "distinct-sketches")
     lists = stored(_listed(one_each, percent, k, doubt), "inverted-lists")
     sets = stored(texts.join(lists.select("doc").distinct(), "doc").select("doc", names)
-                  .mapInArrow(_sets(size), "doc bigint, values array<int>").dropDuplicates(["doc"]), "shingle-sets")
+                  .mapInArrow(_sets(size), "doc bigint, values array<bigint>").dropDuplicates(["doc"]), "shingle-sets")
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose union sketch allows the similarity, with one more deviation of doubt than the lists."""
+        a, b = (one_each.select(F.col("doc").alias(x), F.col("sketch").alias(f"of_{x}")) for x in "ab")
+        union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, k)
+        share = percent / 100
+        both = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), "union"))
+        return (pairs.join(a, "a").join(b, "b").withColumn("union", union)
+                .filter(both >= share * F.size("union") - (doubt + 1) * F.sqrt(share * (1 - share) * F.size("union")))
+                .select("a", "b"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that the full sets confirm."""
         a, b = (sets.select(F.col("doc").alias(x), F.col("values").alias(f"of_{x}")) for x in "ab")
         shared = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(a, "a").join(b, "b").withColumn("shared", shared)
+        return (promising(pairs).join(a, "a").join(b, "b").withColumn("shared", shared)
                 .filter(100 * F.col("shared") >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared")))
                 .select("a", "b"))
 
@@ -193,7 +205,8 @@ def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rest = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     one = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull() | (F.size(words(F.col("text"))) == 0),
                                               F.monotonically_increasing_id())).orderBy(F.xxhash64("text"))
-    return rest.withColumn("_row", F.row_number().over(one)).filter("_row = 1").drop("_row")
+    row = unused("_row", docs)
+    return rest.withColumn(row, F.row_number().over(one)).filter(F.col(row) == 1).drop(row)
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
