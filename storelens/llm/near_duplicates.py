@@ -137,7 +137,7 @@ def link_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k: int =
     def promising(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose union sketch allows the similarity, with one more deviation of doubt than the lists."""
         a, b = (one_each.select(F.col("doc").alias(x), F.col("sketch").alias(f"of_{x}")) for x in "ab")
-        union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, k)
+        union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, k)
         share = percent / 100
         both = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), "union"))
         return (pairs.join(a, "a").join(b, "b").withColumn("union", union)
