@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -255,10 +255,8 @@ def ingested(spark: SparkSession, out_dir: str, shop_orders: DataFrame, since: i
 def capture_batch(pages: DataFrame, id_base: int) -> tuple[DataFrame, DataFrame]:
     """Snapshot rows for every variant of every product of every page in the batch.
 
-    ``captured_at`` is the page's landing time. Ids are ``id_base`` plus the
-    page's sequence and the variant's number in the page, so a replayed batch
-    produces the same ids and no two variants share one (a page body, at most
-    2^31 bytes of text, has fewer than 2^30 variants).
+    ``captured_at`` is the page's landing time. Ids start at ``id_base`` and are
+    unique within the batch, however large the pages' sequence numbers are.
     """
     from storelens.functions.values import money
     v = feeds.nested_variants(pages)
@@ -267,9 +265,8 @@ def capture_batch(pages: DataFrame, id_base: int) -> tuple[DataFrame, DataFrame]
     vid = F.try_variant_get(doc, "$.id", "bigint")
     price_text = F.try_variant_get(doc, "$.price", "string")
     price = money(price_text)
-    in_page = Window.partitionBy("page_seq").orderBy("product_pos", "variant_pos")
     rows = v.select(
-        (F.lit(id_base) + F.col("page_seq") * F.lit(1 << 30) + F.row_number().over(in_page)).alias("id"),
+        (F.lit(id_base) + F.monotonically_increasing_id()).alias("id"),
         "shop_domain", vid.alias("variant_id"), pid.alias("product_id"), price.alias("price"),
         F.coalesce(F.try_variant_get(doc, "$.inventory_quantity", "int"), F.lit(0)).alias("inventory_quantity"),
         F.col("landed_at").alias("captured_at"),
@@ -287,11 +284,17 @@ def capture_batch(pages: DataFrame, id_base: int) -> tuple[DataFrame, DataFrame]
 
 def stream_snapshot_capture(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
                             id_base: int) -> None:
-    """Append a capture of every variant of every landed product page."""
+    """Append a capture of every variant of every landed product page, with ids above those of all batches before."""
+    def after(rows: DataFrame, least: int) -> int:
+        return max(least, (rows.agg(F.max("id")).first()[0] or 0) + 1)
+
+    next_id = after(captured_rows(spark, out_dir), id_base)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = capture_batch(batch, id_base)
+        nonlocal next_id
+        rows, bad = capture_batch(batch, next_id)
         _write_delta(bad, out_dir, "quarantine", batch_id)
-        _write_delta(rows, out_dir, "variant_snapshots", batch_id)
+        next_id = after(_write_delta(rows, out_dir, "variant_snapshots", batch_id), next_id)
 
     run_available(stream, handle, checkpoint)
 

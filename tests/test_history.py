@@ -86,6 +86,14 @@ def test_capture_keeps_every_variant_of_a_large_product(spark):
     assert rows.select("id").distinct().count() == 5018
 
 
+def test_capture_takes_pages_with_large_sequence_numbers(spark):
+    from storelens.streaming.feed_streams import capture_batch
+    product = {"id": 1, "variants": [{"id": 7, "price": "1.00"}, {"id": 8, "price": "2.00"}]}
+    rows, _ = capture_batch(pages(spark, [(SHOP, seq, {"products": [product]}) for seq in (1, 10**13, 2**62)]), 100)
+    ids = [r.id for r in rows.collect()]
+    assert len(set(ids)) == 6 and min(ids) >= 100
+
+
 def test_log_survives_a_price_beyond_its_type(spark):
     from storelens.plans.recommendations import log_rows
     recs = spark.createDataFrame([(SHOP, 5, "restock_alert", Decimal("99999999999.00"), None, None, "made up")],
