@@ -136,3 +136,16 @@ def test_current_snapshots_follow_late_and_repeated_captures(spark):
     for day in (AS_OF, "2026-07-02T00:00:00Z", AS_OF):
         maintain.append_snapshots(store, day)
         check()
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark):
+    base, setting = new_run_dir(spark, "one-file"), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    made_up = [(SHOP, i, {"products": [{"id": 10 * i + j} for j in range(10)]}) for i in range(200)]
+    pages(spark, made_up).coalesce(1).write.parquet(f"{base}/product_feed.parquet")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1b")  # the pages are few, and Spark would put them together again
+    try:
+        found = TableStore(spark, base).documents("product_feed")
+    finally:
+        spark.conf.set(setting, before)
+    assert found.count() == 2000 and len(found.inputFiles()) > 1
